@@ -164,3 +164,268 @@ def latest_staging(spark: SparkSession, folder: str) -> DataFrame:
 
 def entity_keys(spark: SparkSession, folder: str) -> DataFrame:
     return core.entity_keys(_tables(spark, folder).stg_news)
+
+
+# ---------------------------------------------------------------- snapshots and staging
+
+def snapshot_batch(spark: SparkSession, folder: str, extractor=None):
+    """The staging plan of every snapshot in ``folder``.
+
+    Snapshot rows are spread over tasks by file name first: one Parquet file
+    can hold thousands of bodies, and parsing and extraction are per file and
+    per item, so every later per-item window and grouping reuses this
+    clustering without another shuffle.
+    """
+    from newsmeter.operators.staging import SnapshotBatch
+    t = _tables(spark, folder)
+    snaps = t.rss_snapshots.repartition("file_name")
+    return SnapshotBatch(snaps, t.news_sources, t.name_forms, extractor)
+
+
+def snapshot_files(spark: SparkSession, folder: str) -> DataFrame:
+    return snapshot_batch(spark, folder).files
+
+
+def quarantined_snapshots(spark: SparkSession, folder: str) -> DataFrame:
+    return snapshot_batch(spark, folder).quarantined
+
+
+def rss_items(spark: SparkSession, folder: str) -> DataFrame:
+    return snapshot_batch(spark, folder).items.drop("poll_time")
+
+
+def item_pub_times(spark: SparkSession, folder: str) -> DataFrame:
+    from newsmeter.sources.snapshots import item_pub_times as pub_times
+    return pub_times(snapshot_batch(spark, folder).items)
+
+
+def rejected_items(spark: SparkSession, folder: str) -> DataFrame:
+    return snapshot_batch(spark, folder).rejected
+
+
+def text_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    return snapshot_batch(spark, folder).text_tokens()
+
+
+def entity_spans(spark: SparkSession, folder: str) -> DataFrame:
+    return snapshot_batch(spark, folder).spans
+
+
+def normalized_entities(spark: SparkSession, folder: str) -> DataFrame:
+    return snapshot_batch(spark, folder).normalized
+
+
+def item_entities(spark: SparkSession, folder: str) -> DataFrame:
+    return snapshot_batch(spark, folder).entities
+
+
+def stage_mentions(spark: SparkSession, folder: str) -> DataFrame:
+    return snapshot_batch(spark, folder).stage_mentions()
+
+
+def ingest_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return snapshot_batch(spark, folder).ingest_counts()
+
+
+def new_items(spark: SparkSession, folder: str) -> DataFrame:
+    return snapshot_batch(spark, folder).new_items()
+
+
+def feed_health(spark: SparkSession, folder: str) -> DataFrame:
+    return snapshot_batch(spark, folder).feed_health()
+
+
+def late_items(spark: SparkSession, folder: str) -> DataFrame:
+    return snapshot_batch(spark, folder).late_items()
+
+
+# ---------------------------------------------------------------- rules and quality
+
+def typed_exclusions(spark: SparkSession, folder: str) -> DataFrame:
+    from newsmeter.operators import rules
+    t = _tables(spark, folder)
+    return rules.typed_exclusions(t.stg_news, t.exclusion_rules)
+
+
+def alias_mentions(spark: SparkSession, folder: str) -> DataFrame:
+    from newsmeter.operators import rules
+    t = _tables(spark, folder)
+    return rules.alias_mentions(t.stg_news, t.synonym_rules)
+
+
+def resolve_synonyms(spark: SparkSession, folder: str) -> DataFrame:
+    from newsmeter.operators import rules
+    t = _tables(spark, folder)
+    return rules.resolve_synonyms(t.stg_news, t.synonym_rules)
+
+
+def synonym_rule_audit(spark: SparkSession, folder: str) -> DataFrame:
+    from newsmeter.operators import rules
+    t = _tables(spark, folder)
+    return rules.synonym_rule_audit(t.synonym_rules, t.entity)
+
+
+def exclusion_rule_audit(spark: SparkSession, folder: str) -> DataFrame:
+    from newsmeter.operators import rules
+    t = _tables(spark, folder)
+    return rules.exclusion_rule_audit(t.exclusion_rules, t.entity)
+
+
+def synonym_chains(spark: SparkSession, folder: str) -> DataFrame:
+    from newsmeter.operators import rules
+    return rules.synonym_chains(_tables(spark, folder).synonym_rules)
+
+
+def overlong_names(spark: SparkSession, folder: str) -> DataFrame:
+    from newsmeter.operators import quality
+    return quality.overlong_names(_tables(spark, folder).stg_news)
+
+
+def unknown_type_mentions(spark: SparkSession, folder: str) -> DataFrame:
+    from newsmeter.operators import quality
+    t = _tables(spark, folder)
+    return quality.unknown_type_mentions(t.stg_news, t.entity_types)
+
+
+def name_form_audit(spark: SparkSession, folder: str) -> DataFrame:
+    from newsmeter.operators import quality
+    return quality.name_form_audit(_tables(spark, folder).name_forms)
+
+
+def duplicate_uids(spark: SparkSession, folder: str) -> DataFrame:
+    from newsmeter.operators import quality
+    return quality.duplicate_uids(_tables(spark, folder).news)
+
+
+def unlinked_articles(spark: SparkSession, folder: str) -> DataFrame:
+    from newsmeter.operators import quality
+    t = _tables(spark, folder)
+    return quality.unlinked_articles(t.news, t.news_x_entity)
+
+
+def late_articles(spark: SparkSession, folder: str) -> DataFrame:
+    from newsmeter.operators import quality
+    return quality.late_articles(_tables(spark, folder).news)
+
+
+def replayed_articles(spark: SparkSession, folder: str) -> DataFrame:
+    from newsmeter.operators import quality
+    t = _tables(spark, folder)
+    return quality.replayed_articles(t.stg_news, t.news)
+
+
+def article_dates_by_zone(spark: SparkSession, folder: str, tz: str = "Europe/Moscow") -> DataFrame:
+    from newsmeter.operators import quality
+    return quality.article_dates_by_zone(_tables(spark, folder).stg_news, tz)
+
+
+def constraint_violations(spark: SparkSession, folder: str) -> DataFrame:
+    from newsmeter.operators import quality
+    t = _tables(spark, folder)
+    return quality.constraint_violations(t.news, t.entity, t.news_x_entity, t.news_sources, t.entity_types)
+
+
+def mart_invariants(spark: SparkSession, folder: str) -> DataFrame:
+    from newsmeter.operators import quality
+    t = _tables(spark, folder)
+    s, e = _range(t, None, None)
+    return quality.mart_invariants(_daily(t, s, e), mention_stats(spark, folder, s, e))
+
+
+def lost_mentions(spark: SparkSession, folder: str) -> DataFrame:
+    from newsmeter.operators import quality
+    t = _tables(spark, folder)
+    return quality.lost_mentions(t.stg_news, t.news, t.entity, t.entity_types, t.news_sources,
+                                 t.synonym_rules, t.exclusion_rules)
+
+
+def approx_distinct_entities(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct entities per article date and source, by HyperLogLog++."""
+    t = _tables(spark, folder)
+    facts = marts.mention_facts(t.news, t.news_x_entity, t.entity)
+    return (facts.groupBy("news_date", "news_src_id")
+            .agg(F.approx_count_distinct("entity_id", 0.01).cast("bigint").alias("est_entities")))
+
+
+def approx_top_entities(spark: SparkSession, folder: str, share: float = 0.01) -> DataFrame:
+    """Entities holding at least ``share`` of a source's links.
+
+    Counts come from one partially aggregated group-by, which is as cheap as
+    a sketch here and exact; the per-source total is a second small
+    aggregate joined back on the source code.
+    """
+    t = _tables(spark, folder)
+    facts = marts.mention_facts(t.news, t.news_x_entity, t.entity)
+    per = facts.groupBy("news_src_id", "entity_id").agg(F.count(F.lit(1)).alias("est_qnt"))
+    totals = per.groupBy("news_src_id").agg(F.sum("est_qnt").alias("total"))
+    return (per.join(F.broadcast(totals), "news_src_id")
+            .where(F.col("est_qnt") >= F.lit(share) * F.col("total"))
+            .select("news_src_id", "entity_id", F.col("est_qnt").cast("bigint")))
+
+
+def missed_polls(spark: SparkSession, folder: str, start: str = "2026-07-01", end: str = "2026-09-30") -> DataFrame:
+    from newsmeter.sources import feeds
+    t = _tables(spark, folder)
+    files = snapshot_batch(spark, folder).files
+    return feeds.missed_polls(t.rss_feeds, files, marts.as_date(start), marts.as_date(end))
+
+
+def fetch_snapshots(spark: SparkSession, folder: str, timeout: float = 10.0) -> DataFrame:
+    """Fetch every registered feed once (rows carry the body or the error)."""
+    from newsmeter.sources import feeds
+    return feeds.fetch_snapshots(_tables(spark, folder).rss_feeds, timeout)
+
+
+# ---------------------------------------------------------------- one load of a batch, in memory
+
+def load_batch(stg_news: DataFrame, news: DataFrame, entity: DataFrame, news_x_entity: DataFrame,
+               entity_types: DataFrame, news_sources: DataFrame, synonym_rules: DataFrame,
+               exclusion_rules: DataFrame, tz: str = "UTC") -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The three core tables after loading ``stg_news``: (news, entity, links).
+
+    Entities and articles come first; links are made against the tables
+    extended by them.  Only ids and natural keys are carried.
+    """
+    new_e = core.load_entities(stg_news, entity, entity_types, exclusion_rules, synonym_rules)
+    new_n = core.load_news(stg_news, news, news_sources, tz)
+    ent = entity.select("entity_id", "entity_name", "entity_type_id").unionByName(new_e)
+    art = news.select("news_id", "news_date", "news_src_id", "news_external_uid").unionByName(new_n)
+    links = news_x_entity.select("news_id", "entity_id")
+    new_l = core.link_mentions(stg_news, art, ent, links, synonym_rules, exclusion_rules)
+    return art, ent, links.unionByName(new_l)
+
+
+def links_with_keys(news: DataFrame, entity: DataFrame, links: DataFrame) -> DataFrame:
+    """Every link with the natural keys of its article and entity."""
+    return (links.join(news, "news_id", "left").join(entity, "entity_id", "left")
+            .select("news_date", "news_src_id", "news_external_uid", "entity_name", "entity_type_id"))
+
+
+def load_core(spark: SparkSession, folder: str) -> DataFrame:
+    """All links after one load of the staged batch, old and new, by natural key."""
+    t = _tables(spark, folder)
+    art, ent, links = load_batch(t.stg_news, t.news, t.entity, t.news_x_entity, t.entity_types,
+                                 t.news_sources, t.synonym_rules, t.exclusion_rules)
+    return links_with_keys(art, ent, links)
+
+
+def leaderboard_from_staging(spark: SparkSession, folder: str) -> DataFrame:
+    """From the staged batch alone, with empty history: the leaderboard.
+
+    Loads the batch into empty core tables in memory, counts and ranks every
+    date of the loaded articles, and returns the day before the latest.
+    """
+    from newsmeter.sources.tables import empty
+    t = _tables(spark, folder)
+    art, ent, links = load_batch(t.stg_news, empty(spark, "news"), empty(spark, "entity"),
+                                 empty(spark, "news_x_entity"), t.entity_types, t.news_sources,
+                                 t.synonym_rules, t.exclusion_rules)
+    lo, hi = article_date_range(art)
+    if lo is None:
+        s, e = dt.date(1, 1, 2), dt.date(1, 1, 1)
+    else:
+        s, e = lo, hi
+    daily = marts.daily_mentions(art, links, ent, t.synonym_rules, t.exclusion_rules,
+                                 s - dt.timedelta(days=marts.MONTH_LOOKBACK), e)
+    stats = marts.mention_stats(daily, s, e)
+    return marts.leaderboard_view(stats, ent, t.entity_types, t.news_sources)
