@@ -96,12 +96,14 @@ def entity_spans(texts: DataFrame, tokens: DataFrame, name_forms: DataFrame) ->
     ``tokens`` must carry ``next_token`` (see :func:`_tokens`).
     """
     anchors = form_anchors(name_forms)
-    single = tokens.select("file_name", "item_pos", "start", F.col("token").alias("anchor"),
-                           F.lit(False).alias("pair"))
-    double = (tokens.where(F.col("next_token").isNotNull())
-              .select("file_name", "item_pos", "start",
-                      F.concat("token", F.lit(_PAIR), "next_token").alias("anchor"), F.lit(True).alias("pair")))
-    keys = single.unionByName(double).withColumnRenamed("start", "tok_at")
+    # Both anchor keys of every token position (the token, and the token with
+    # the next one) come from one generator, keeping the clustering by file.
+    keys = (tokens.select("file_name", "item_pos", F.col("start").alias("tok_at"), F.explode(F.array(
+                F.struct(F.col("token").alias("anchor"), F.lit(False).alias("pair")),
+                F.struct(F.concat("token", F.lit(_PAIR), "next_token").alias("anchor"), F.lit(True).alias("pair"))))
+            .alias("k"))
+            .where(F.col("k.anchor").isNotNull())
+            .select("file_name", "item_pos", "tok_at", "k.anchor", "k.pair"))
     cand = (keys.join(anchors, ["anchor", "pair"])
             .select("file_name", "item_pos", (F.col("tok_at") - F.col("anchor_at")).alias("start"),
                     "form", "form_len")

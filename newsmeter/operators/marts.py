@@ -97,8 +97,9 @@ def resolved_daily_counts(counts: DataFrame, synonym_rules: DataFrame, entity: D
 
 def daily_mentions(news: DataFrame, news_x_entity: DataFrame, entity: DataFrame,
                    synonym_rules: DataFrame, exclusion_rules: DataFrame,
-                   start: dt.date | str, end: dt.date | str) -> DataFrame:
-    """Daily mention counts per (date, source, resolved entity, type) in [start, end]."""
+                   start: dt.date | str | None, end: dt.date | str | None) -> DataFrame:
+    """Daily mention counts per (date, source, resolved entity, type) in [start, end]
+    (an open end when None)."""
     counts = daily_link_counts(news, news_x_entity, entity, start, end)
     resolved = resolved_daily_counts(counts, synonym_rules, entity)
     dropped = F.broadcast(excluded_entity_ids(exclusion_rules, entity).select("entity_id"))
@@ -132,7 +133,7 @@ def rule_change_impact(news: DataFrame, news_x_entity: DataFrame, entity: DataFr
     """Daily counts that today's rules change against the links as loaded."""
     before = (daily_link_counts(news, news_x_entity, entity)
               .select(*DAILY_KEY, F.col("qnt").alias("qnt_before")))
-    after = (daily_mentions(news, news_x_entity, entity, synonym_rules, exclusion_rules, "0001-01-01", "9999-12-31")
+    after = (daily_mentions(news, news_x_entity, entity, synonym_rules, exclusion_rules, None, None)
              .withColumnRenamed("mention_qnt", "qnt_after"))
     both = before.join(after, DAILY_KEY, "full")
     both = both.select(*DAILY_KEY, F.coalesce("qnt_before", F.lit(0)).cast("bigint").alias("qnt_before"),

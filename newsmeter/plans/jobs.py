@@ -429,3 +429,34 @@ def leaderboard_from_staging(spark: SparkSession, folder: str) -> DataFrame:
                                  s - dt.timedelta(days=marts.MONTH_LOOKBACK), e)
     stats = marts.mention_stats(daily, s, e)
     return marts.leaderboard_view(stats, ent, t.entity_types, t.news_sources)
+
+
+# ---------------------------------------------------------------- stored runs
+
+def refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """One full incremental run into a new warehouse seeded with ``folder``'s
+    tables; returns the daily mart with entity names."""
+    from newsmeter.plans import warehouse as W
+    wh = W.new_warehouse(spark, "refresh", seed=folder)
+    W.refresh(wh, Tables(spark, folder).rss_snapshots)
+    return W.daily_with_names(wh)
+
+
+def backfill_marts(spark: SparkSession, folder: str, start=None, end=None) -> DataFrame:
+    """Backfill both marts over ``[start, end]`` (default every article date)
+    in a new warehouse over ``folder``; returns the re-ranked rows."""
+    from newsmeter.plans import warehouse as W
+    wh = W.new_warehouse(spark, "backfill", seed=folder)
+    lo, hi = W.article_dates(wh)
+    s, e = W.backfill_marts(wh, start or lo, end or hi)
+    return (wh.mart("dm_mentions_stat").where(F.col("actual_date").between(F.lit(s), F.lit(e)))
+            .select(*marts.STAT_COLUMNS))
+
+
+def lookback_refresh(spark: SparkSession, folder: str, today: str = "2026-09-30") -> DataFrame:
+    """The scheduled three-day recount in a new warehouse over ``folder``."""
+    from newsmeter.plans import warehouse as W
+    wh = W.new_warehouse(spark, "lookback", seed=folder)
+    s, e = W.lookback_refresh(wh, today)
+    return (wh.mart("dm_mentions").where(F.col("news_date").between(F.lit(s), F.lit(e)))
+            .select("news_date", "news_src_id", "entity_id", "entity_type_id", "mention_qnt"))
