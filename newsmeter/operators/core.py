@@ -55,13 +55,14 @@ def latest_staging(stg_news: DataFrame) -> DataFrame:
             .select("news_uid", "entity_nm", "entity_type", "news_datetime", "news_src", "load_date"))
 
 
-def entity_candidates(stg_news: DataFrame, entity_types: DataFrame,
-                      exclusion_rules: DataFrame, synonym_rules: DataFrame) -> DataFrame:
-    """Distinct (folded name, type) of the batch that may become entities."""
-    rows = (stg_news
-            .where(F.length("entity_nm") <= MAX_NAME_LENGTH)
-            .select(fold("entity_nm").alias("entity_name"), F.col("entity_type").alias("entity_type_id"))
-            .distinct())
+def qualified_names(stg_news: DataFrame, entity_types: DataFrame, exclusion_rules: DataFrame,
+                    synonym_rules: DataFrame) -> DataFrame:
+    """Staged rows that may become entities, as (folded name, type) plus any
+    other staged columns; at most 50 characters, a registered type, no typed
+    exclusion and not an alias."""
+    rows = (stg_news.where(F.length("entity_nm") <= MAX_NAME_LENGTH)
+            .withColumn("entity_name", fold("entity_nm"))
+            .withColumn("entity_type_id", F.col("entity_type")))
     rows = rows.join(F.broadcast(entity_types.select("entity_type_id").distinct()),
                      "entity_type_id", "left_semi")
     rows = _drop_typed_exclusions(rows, "entity_name", "entity_type_id", exclusion_rules)
@@ -69,6 +70,14 @@ def entity_candidates(stg_news: DataFrame, entity_types: DataFrame,
     return rows.join(aliases, rows.entity_name == aliases.alias_name, "left_anti")
 
 
+def entity_candidates(stg_news: DataFrame, entity_types: DataFrame,
+                      exclusion_rules: DataFrame, synonym_rules: DataFrame) -> DataFrame:
+    """Distinct (folded name, type) of the batch that may become entities."""
+    names = stg_news.select("entity_nm", "entity_type").distinct()
+    return (qualified_names(names, entity_types, exclusion_rules, synonym_rules)
+            .select("entity_name", "entity_type_id").distinct())
+
+
 def load_entities(stg_news: DataFrame, entity: DataFrame, entity_types: DataFrame,
                   exclusion_rules: DataFrame, synonym_rules: DataFrame) -> DataFrame:
     """New entities of the batch: candidates with no entity of equal name and type."""
@@ -110,17 +119,17 @@ def load_news(stg_news: DataFrame, news: DataFrame, news_sources: DataFrame,
 
 
 def resolved_mentions(stg_news: DataFrame, synonym_rules: DataFrame,
-                      exclusion_rules: DataFrame) -> DataFrame:
+                      exclusion_rules: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Distinct (uid, raw name, type, resolved name) of staged rows that survive
     the typed exclusions; every one-hop canonical of an alias is a resolved name."""
     rows = (stg_news.where(F.col("news_uid").isNotNull() & F.col("entity_nm").isNotNull())
-            .select("news_uid", "entity_nm", "entity_type", fold("entity_nm").alias("n"))
+            .select("news_uid", "entity_nm", "entity_type", fold("entity_nm").alias("n"), *keep)
             .distinct())
     rows = _drop_typed_exclusions(rows, "n", "entity_type", exclusion_rules)
     syn = F.broadcast(one_hop_synonyms(synonym_rules))
     rows = rows.join(syn, rows.n == syn.alias_name, "left")
     return rows.select("news_uid", "entity_nm", "entity_type",
-                       F.coalesce("canonical_name", "n").alias("resolved_name"))
+                       F.coalesce("canonical_name", "n").alias("resolved_name"), *keep)
 
 
 def candidate_links(stg_news: DataFrame, news: DataFrame, entity: DataFrame,

@@ -36,6 +36,8 @@ from pyspark.sql import types as T
 
 from newsmeter.operators import core, marts
 from newsmeter.operators.staging import STAGED_COLUMNS, SnapshotBatch
+from newsmeter.plans import windowed
+from newsmeter.plans.windowed import window_index
 from newsmeter.session import checkpoint_root, configure
 from newsmeter.sources.tables import SCHEMAS, _exists, read_table, table_path
 
@@ -46,10 +48,14 @@ LEDGERS = {
     "consumed_snapshots": "file_name string, batch_id string, consumed_at timestamp",
     "quarantined_snapshots": "file_name string, reason string, batch_id string",
     "rejected_items": "file_name string, item_pos int, guid string, reason string, batch_id string",
+    "article_sightings": ("news_uid string, epoch bigint, file_name string, item_pos int, news_src string, "
+                          "news_datetime timestamp, batch_id string"),
     "quarantined_staging": ("news_datetime timestamp, news_src string, news_uid string, entity_nm string, "
                             "entity_type string, load_date timestamp_ntz, batch_id string"),
 }
-STAGING_SCHEMA = SCHEMAS["stg_news"].add(T.StructField("batch_id", T.StringType(), True))
+STAGING_SCHEMA = (T.StructType(SCHEMAS["stg_news"].fields)
+                  .add(T.StructField("win", T.LongType(), True))
+                  .add(T.StructField("batch_id", T.StringType(), True)))
 SEED_BATCH = "seed"
 
 
@@ -70,7 +76,13 @@ class Warehouse:
         path = table_path(self.root, name)
         if not _exists(self.spark, path):
             return None
-        return self.spark.read.parquet(path)
+        if name == "stg_news":
+            schema = STAGING_SCHEMA
+        elif name in LEDGERS:
+            schema = LEDGERS[name]
+        else:
+            schema = SCHEMAS[name]
+        return self.spark.read.schema(schema).parquet(path)
 
     def lookup(self, name: str) -> DataFrame:
         """A rule or lookup table: the warehouse's own copy, else the seed's."""
@@ -103,7 +115,8 @@ class Warehouse:
         """Staged rows of batches not yet loaded, with their batch id."""
         parts = []
         if self.seed:
-            parts.append(read_table(self.spark, self.seed, "stg_news").withColumn("batch_id", F.lit(SEED_BATCH)))
+            parts.append(read_table(self.spark, self.seed, "stg_news")
+                         .withColumn("win", F.lit(None).cast("bigint")).withColumn("batch_id", F.lit(SEED_BATCH)))
         own = self._own("stg_news")
         if own is not None:
             parts.append(own.select(*STAGING_SCHEMA.fieldNames()))
@@ -138,6 +151,15 @@ class Warehouse:
             w.parquet(table_path(self.root, name))
         return n
 
+    def replace_batch(self, name: str, batch_id: str, df: DataFrame) -> int:
+        """Write the rows of one batch under ``batch_id``, replacing what an
+        earlier attempt of the same batch wrote; returns the row count."""
+        rows = self._stable(df)
+        n = rows.count()
+        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("batch_id").parquet(table_path(self.root, name)))
+        return n
+
     def replace_dates(self, name: str, date_col: str, start: dt.date, end: dt.date, rows: DataFrame) -> None:
         """Replace the mart rows of every date in [start, end] with ``rows``.
 
@@ -163,47 +185,55 @@ class Warehouse:
 
 # ---------------------------------------------------------------- jobs
 
-def stage_snapshots(wh: Warehouse, snapshots: DataFrame, batch_id: str, extractor=None) -> int:
+def stage_snapshots(wh: Warehouse, snapshots: DataFrame, batch_id: str, extractor=None,
+                    windowed: bool = False) -> int:
     """Stage the snapshot files not consumed before; record quarantine and rejects.
 
-    Staged rows go to ``stg_news`` under ``batch_id``; the files are then
-    listed as consumed (usable ones) so that the next run skips them.
+    Staged rows go to ``stg_news`` under ``batch_id`` (overwriting that batch,
+    so a repeated batch stages once); the usable files are then listed as
+    consumed so that the next run skips them.  With ``windowed`` each row
+    carries the processing window of its file's poll time.
     """
     done = wh.ledger("consumed_snapshots").select("file_name").distinct()
     pending = snapshots.join(done, "file_name", "left_anti").repartition("file_name")
     batch = SnapshotBatch(pending, wh.lookup("news_sources"), wh.lookup("name_forms"), extractor)
     now = F.lit(_now())
-    wh.append("quarantined_snapshots", batch.quarantined.withColumn("batch_id", F.lit(batch_id)))
-    wh.append("rejected_items", batch.rejected.withColumn("batch_id", F.lit(batch_id)))
-    staged = batch.stage_mentions().select(
-        *STAGED_COLUMNS, now.cast("timestamp_ntz").alias("load_date"), F.lit(batch_id).alias("batch_id"))
-    n = wh.append("stg_news", staged, partition_by="batch_id")
-    wh.append("consumed_snapshots", batch.usable_files().select(
-        "file_name", F.lit(batch_id).alias("batch_id"), now.cast("timestamp").alias("consumed_at")))
+    tag = F.lit(batch_id).alias("batch_id")
+    wh.replace_batch("quarantined_snapshots", batch_id, batch.quarantined.select("file_name", "reason", tag))
+    wh.replace_batch("rejected_items", batch_id, batch.rejected.select("*", tag))
+    win = (window_index(F.unix_seconds(F.col("poll_time"))) if windowed else F.lit(None).cast("bigint"))
+    staged = (batch.staged.join(batch.usable_files().select("file_name", "poll_time"), "file_name")
+              .select(*STAGED_COLUMNS, now.cast("timestamp_ntz").alias("load_date"), win.alias("win"), tag))
+    n = wh.replace_batch("stg_news", batch_id, staged)
+    wh.replace_batch("consumed_snapshots", batch_id, batch.usable_files().select(
+        "file_name", tag, now.cast("timestamp").alias("consumed_at")))
     return n
 
 
 def load_staging(wh: Warehouse, tz: str = "UTC") -> None:
-    """Load every pending staged batch: entities and articles, then links,
-    then mark the batches consumed (clears staging)."""
-    stg = wh.staging()
-    pending = stg.select("batch_id").distinct()
-    pending = wh._stable(pending)
-    rules = dict(synonym_rules=wh.lookup("synonym_rules"), exclusion_rules=wh.lookup("exclusion_rules"))
+    """Load every pending staged batch into the core, then clear staging.
+
+    Rows without a processing window (the staged table loaded as one batch)
+    join the first window.  Entities and articles are appended before links;
+    the batches are marked consumed only after the links are written.
+    """
+    stg = wh._stable(wh.staging())
+    first = stg.agg(F.min("win")).first()[0]
+    stg = stg.withColumn("win", F.coalesce("win", F.lit(first if first is not None else 0).cast("bigint")))
+    syn, exc = wh.lookup("synonym_rules"), wh.lookup("exclusion_rules")
     types, sources = wh.lookup("entity_types"), wh.lookup("news_sources")
     stamp = F.lit(_now()).cast("timestamp_ntz").alias("load_time")
-    wh.append("quarantined_staging", core.unknown_source_rows(stg, sources))
-    new_e = core.load_entities(stg, wh.core("entity"), types, rules["exclusion_rules"], rules["synonym_rules"])
-    wh.append("entity", new_e.select("entity_id", "entity_name", stamp, "entity_type_id"))
-    new_n = core.load_news(stg, wh.core("news"), sources, tz)
-    # Ids are hashes of the article key, so a NULL-uid article replayed later
-    # gets the same id and is stored once.
-    new_n = new_n.join(wh.core("news").select("news_id"), "news_id", "left_anti")
-    wh.append("news", new_n.select("news_id", "news_date", stamp, "news_src_id", "news_external_uid"))
-    links = core.link_mentions(stg, wh.core("news"), wh.core("entity"), wh.core("news_x_entity"),
-                               rules["synonym_rules"], rules["exclusion_rules"])
+    news0, entity0, links0 = wh.core("news"), wh.core("entity"), wh.core("news_x_entity")
+    ents = wh._stable(windowed.new_entities(stg, entity0, types, exc, syn))
+    arts = wh._stable(windowed.new_articles(stg, news0, sources, tz))
+    links = windowed.new_links(stg, news0, entity0, links0, arts, ents, syn, exc)
+    links = wh._stable(links)
+    wh.append("quarantined_staging", core.unknown_source_rows(stg, sources).drop("win"))
+    wh.append("entity", ents.select("entity_id", "entity_name", stamp, "entity_type_id"))
+    wh.append("news", arts.select("news_id", "news_date", stamp, "news_src_id", "news_external_uid"))
     wh.append("news_x_entity", links.select("news_id", "entity_id", stamp))
-    wh.append("staging_consumed", pending.select("batch_id", F.lit(_now()).cast("timestamp").alias("consumed_at")))
+    wh.append("staging_consumed", stg.select("batch_id").distinct()
+              .select("batch_id", F.lit(_now()).cast("timestamp").alias("consumed_at")))
 
 
 def article_dates(wh: Warehouse) -> tuple[dt.date | None, dt.date | None]:
