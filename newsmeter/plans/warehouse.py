@@ -16,8 +16,8 @@ nothing is deleted:
   all disappear is overwritten too instead of keeping stale rows.  Readers
   drop the marker rows.
 * snapshot files already staged are listed in ``consumed_snapshots`` and
-  are skipped by later runs, quarantined files in ``quarantined_snapshots``,
-  rejected items in ``rejected_items``.
+  are skipped by later runs; quarantined files, with their bytes, go to
+  ``quarantined_snapshots``, rejected items to ``rejected_items``.
 
 Every step can be repeated after a crash: appends are guarded by anti joins
 on the natural keys, and overwrites replace whole partitions.  New rows are
@@ -46,7 +46,7 @@ CORE = ("news", "entity", "news_x_entity")
 LEDGERS = {
     "staging_consumed": "batch_id string, consumed_at timestamp",
     "consumed_snapshots": "file_name string, batch_id string, consumed_at timestamp",
-    "quarantined_snapshots": "file_name string, reason string, batch_id string",
+    "quarantined_snapshots": "file_name string, reason string, body binary, batch_id string",
     "rejected_items": "file_name string, item_pos int, guid string, reason string, batch_id string",
     "article_sightings": ("news_uid string, epoch bigint, file_name string, item_pos int, news_src string, "
                           "news_datetime timestamp, batch_id string"),
@@ -199,7 +199,10 @@ def stage_snapshots(wh: Warehouse, snapshots: DataFrame, batch_id: str, extracto
     batch = SnapshotBatch(pending, wh.lookup("news_sources"), wh.lookup("name_forms"), extractor)
     now = F.lit(_now())
     tag = F.lit(batch_id).alias("batch_id")
-    wh.replace_batch("quarantined_snapshots", batch_id, batch.quarantined.select("file_name", "reason", tag))
+    # Quarantined files keep their bytes here for inspection, wherever the
+    # landed file itself goes.
+    kept = batch.quarantined.join(pending.select("file_name", "body"), "file_name")
+    wh.replace_batch("quarantined_snapshots", batch_id, kept.select("file_name", "reason", "body", tag))
     wh.replace_batch("rejected_items", batch_id, batch.rejected.select("*", tag))
     win = (window_index(F.unix_seconds(F.col("poll_time"))) if windowed else F.lit(None).cast("bigint"))
     staged = (batch.staged.join(batch.usable_files().select("file_name", "poll_time"), "file_name")
