@@ -460,3 +460,10 @@ def lookback_refresh(spark: SparkSession, folder: str, today: str = "2026-09-30"
     s, e = W.lookback_refresh(wh, today)
     return (wh.mart("dm_mentions").where(F.col("news_date").between(F.lit(s), F.lit(e)))
             .select("news_date", "news_src_id", "entity_id", "entity_type_id", "mention_qnt"))
+
+
+def model_entities(spark: SparkSession, folder: str, tagger_factory=None) -> DataFrame:
+    """Typed names of every kept item from a caller-supplied tagger."""
+    from newsmeter.operators import model
+    factory = tagger_factory or model.CapitalisedSpanTagger
+    return model.model_entities(snapshot_batch(spark, folder).texts, factory)
