@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsmeter.operators import core, marts
-from newsmeter.session import configure
+from newsmeter.session import checkpoint_root, configure
 from newsmeter.sources.tables import Tables
 
 
@@ -88,9 +88,31 @@ def mentions_view(spark: SparkSession, folder: str) -> DataFrame:
     return marts.mentions_view(_daily(t, s, e), t.entity, t.entity_types, t.news_sources)
 
 
+def latest_board(daily: DataFrame, entity: DataFrame, entity_types: DataFrame,
+                 news_sources: DataFrame) -> DataFrame:
+    """The published leaderboard from daily mart rows.
+
+    Statistics rows exist only where there is a daily count, so the latest
+    as-of date is the latest daily date; only the day before it is ranked,
+    from the daily rows of its month window, instead of ranking every date.
+    """
+    latest = daily.agg(F.max("news_date")).first()[0]
+    if latest is None:
+        return marts.named_stats(marts.mention_stats(daily, dt.date(1, 1, 2), dt.date(1, 1, 1)),
+                                 entity, entity_types, news_sources)
+    day = latest - dt.timedelta(days=1)
+    stats = marts.mention_stats(daily, day, day)
+    return marts.named_stats(stats, entity, entity_types, news_sources)
+
+
 def leaderboard_view(spark: SparkSession, folder: str) -> DataFrame:
-    return marts.leaderboard_view(mention_stats(spark, folder), Tables(spark, folder).entity,
-                                  Tables(spark, folder).entity_types, Tables(spark, folder).news_sources)
+    t = _tables(spark, folder)
+    s, e = _range(t, None, None)
+    checkpoint_root(spark)
+    # The daily counts are read twice (latest date, then the ranking), so
+    # they are materialised once in the shared checkpoint folder.
+    daily = _daily(t, s, e).checkpoint(eager=True)
+    return latest_board(daily, t.entity, t.entity_types, t.news_sources)
 
 
 def leaderboard_on_date(spark: SparkSession, folder: str, day="2026-09-15") -> DataFrame:
@@ -420,15 +442,12 @@ def leaderboard_from_staging(spark: SparkSession, folder: str) -> DataFrame:
     art, ent, links = load_batch(t.stg_news, empty(spark, "news"), empty(spark, "entity"),
                                  empty(spark, "news_x_entity"), t.entity_types, t.news_sources,
                                  t.synonym_rules, t.exclusion_rules)
-    lo, hi = article_date_range(art)
-    if lo is None:
-        s, e = dt.date(1, 1, 2), dt.date(1, 1, 1)
-    else:
-        s, e = lo, hi
-    daily = marts.daily_mentions(art, links, ent, t.synonym_rules, t.exclusion_rules,
-                                 s - dt.timedelta(days=marts.MONTH_LOOKBACK), e)
-    stats = marts.mention_stats(daily, s, e)
-    return marts.leaderboard_view(stats, ent, t.entity_types, t.news_sources)
+    daily = marts.daily_mentions(art, links, ent, t.synonym_rules, t.exclusion_rules, None, None)
+    # The loaded batch is materialised once: the board reads it twice.
+    checkpoint_root(spark)
+    daily = daily.checkpoint(eager=True)
+    ent = ent.checkpoint(eager=True)
+    return latest_board(daily, ent, t.entity_types, t.news_sources)
 
 
 # ---------------------------------------------------------------- stored runs

@@ -53,9 +53,8 @@ LEDGERS = {
     "quarantined_staging": ("news_datetime timestamp, news_src string, news_uid string, entity_nm string, "
                             "entity_type string, load_date timestamp_ntz, batch_id string"),
 }
-STAGING_SCHEMA = (T.StructType(SCHEMAS["stg_news"].fields)
-                  .add(T.StructField("win", T.LongType(), True))
-                  .add(T.StructField("batch_id", T.StringType(), True)))
+STAGING_SCHEMA = T.StructType(list(SCHEMAS["stg_news"].fields) + [
+    T.StructField("win", T.LongType(), True), T.StructField("batch_id", T.StringType(), True)])
 SEED_BATCH = "seed"
 
 
