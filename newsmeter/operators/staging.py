@@ -44,6 +44,12 @@ class SnapshotBatch:
     def parsed(self) -> DataFrame:
         return snap.parsed_snapshots(self.snapshots, self.news_sources)
 
+    def materialize_parsed(self) -> None:
+        """Checkpoint the parsed files, so every output reads one parse."""
+        from newsmeter.session import checkpoint_root
+        checkpoint_root(self.snapshots.sparkSession)
+        self.__dict__["parsed"] = self.parsed.checkpoint(eager=True)
+
     @cached_property
     def quarantined(self) -> DataFrame:
         return snap.quarantined_snapshots(self.parsed)

@@ -139,25 +139,21 @@ class Warehouse:
         checkpoint_root(self.spark)
         return df.checkpoint(eager=True)
 
-    def append(self, name: str, df: DataFrame, partition_by: str | None = None) -> int:
-        """Append rows (materialised first); returns how many were appended."""
-        rows = self._stable(df)
-        n = rows.count()
-        if n:
-            w = rows.write.mode("append")
-            if partition_by:
-                w = w.partitionBy(partition_by)
-            w.parquet(table_path(self.root, name))
-        return n
+    def append(self, name: str, df: DataFrame, partition_by: str | None = None, stable: bool = False) -> None:
+        """Append rows.  Unless ``stable`` (already materialised), the rows are
+        checkpointed first, so the write does not re-run a plan that reads
+        the table being appended to."""
+        rows = df if stable else self._stable(df)
+        w = rows.write.mode("append")
+        if partition_by:
+            w = w.partitionBy(partition_by)
+        w.parquet(table_path(self.root, name))
 
     def replace_batch(self, name: str, batch_id: str, df: DataFrame) -> int:
         """Write the rows of one batch under ``batch_id``, replacing what an
-        earlier attempt of the same batch wrote; returns the row count."""
-        rows = self._stable(df)
-        n = rows.count()
-        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        earlier attempt of the same batch wrote."""
+        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id").parquet(table_path(self.root, name)))
-        return n
 
     def replace_dates(self, name: str, date_col: str, start: dt.date, end: dt.date, rows: DataFrame) -> None:
         """Replace the mart rows of every date in [start, end] with ``rows``.
@@ -177,7 +173,7 @@ class Warehouse:
                 markers = markers.withColumn(c, F.lit(None).cast(schema[c].dataType))
         out = stamped.select(*cols).unionByName(markers.select(*cols))
         sort_cols = [date_col] + (["monthly_rank"] if "monthly_rank" in cols else [])
-        (self._stable(out).repartition(date_col).sortWithinPartitions(*sort_cols)
+        (out.repartition(date_col).sortWithinPartitions(*sort_cols)
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(date_col).parquet(table_path(self.root, name)))
 
@@ -185,7 +181,7 @@ class Warehouse:
 # ---------------------------------------------------------------- jobs
 
 def stage_snapshots(wh: Warehouse, snapshots: DataFrame, batch_id: str, extractor=None,
-                    windowed: bool = False) -> int:
+                    windowed: bool = False) -> None:
     """Stage the snapshot files not consumed before; record quarantine and rejects.
 
     Staged rows go to ``stg_news`` under ``batch_id`` (overwriting that batch,
@@ -196,6 +192,8 @@ def stage_snapshots(wh: Warehouse, snapshots: DataFrame, batch_id: str, extracto
     done = wh.ledger("consumed_snapshots").select("file_name").distinct()
     pending = snapshots.join(done, "file_name", "left_anti").repartition("file_name")
     batch = SnapshotBatch(pending, wh.lookup("news_sources"), wh.lookup("name_forms"), extractor)
+    # The parsed files feed four outputs; parse them once.
+    batch.materialize_parsed()
     now = F.lit(_now())
     tag = F.lit(batch_id).alias("batch_id")
     # Quarantined files keep their bytes here for inspection, wherever the
@@ -206,10 +204,9 @@ def stage_snapshots(wh: Warehouse, snapshots: DataFrame, batch_id: str, extracto
     win = (window_index(F.unix_seconds(F.col("poll_time"))) if windowed else F.lit(None).cast("bigint"))
     staged = (batch.staged.join(batch.usable_files().select("file_name", "poll_time"), "file_name")
               .select(*STAGED_COLUMNS, now.cast("timestamp_ntz").alias("load_date"), win.alias("win"), tag))
-    n = wh.replace_batch("stg_news", batch_id, staged)
+    wh.replace_batch("stg_news", batch_id, staged)
     wh.replace_batch("consumed_snapshots", batch_id, batch.usable_files().select(
         "file_name", tag, now.cast("timestamp").alias("consumed_at")))
-    return n
 
 
 def load_staging(wh: Warehouse, tz: str = "UTC") -> None:
@@ -230,12 +227,12 @@ def load_staging(wh: Warehouse, tz: str = "UTC") -> None:
     arts = wh._stable(windowed.new_articles(stg, news0, sources, tz))
     links = windowed.new_links(stg, news0, entity0, links0, arts, ents, syn, exc)
     links = wh._stable(links)
-    wh.append("quarantined_staging", core.unknown_source_rows(stg, sources).drop("win"))
-    wh.append("entity", ents.select("entity_id", "entity_name", stamp, "entity_type_id"))
-    wh.append("news", arts.select("news_id", "news_date", stamp, "news_src_id", "news_external_uid"))
-    wh.append("news_x_entity", links.select("news_id", "entity_id", stamp))
+    wh.append("quarantined_staging", core.unknown_source_rows(stg, sources).drop("win"), stable=True)
+    wh.append("entity", ents.select("entity_id", "entity_name", stamp, "entity_type_id"), stable=True)
+    wh.append("news", arts.select("news_id", "news_date", stamp, "news_src_id", "news_external_uid"), stable=True)
+    wh.append("news_x_entity", links.select("news_id", "entity_id", stamp), stable=True)
     wh.append("staging_consumed", stg.select("batch_id").distinct()
-              .select("batch_id", F.lit(_now()).cast("timestamp").alias("consumed_at")))
+              .select("batch_id", F.lit(_now()).cast("timestamp").alias("consumed_at")), stable=True)
 
 
 def article_dates(wh: Warehouse) -> tuple[dt.date | None, dt.date | None]:
