@@ -49,31 +49,31 @@ def fill_clockwise(counts: dict[int, int], ring: list[tuple[int, int]], shards:
     return places
 
 
-def assign_shards(docs: DataFrame, shards: int = 40, nodes: int = 200, order: list | None = None) -> DataFrame:
-    """One row per document row: doc_id, size, text_crc32, shard and slot.
+def assign_shards(docs: DataFrame, shards: int = 40, nodes: int = 200, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """The columns ``keep`` of every document row, with size, text_crc32, shard and slot.
 
     ``size`` is the UTF-8 length of the text plus 16 bytes of framing.  Slots
-    number the rows of a shard from 0 without gaps.  ``order`` lists columns
-    that order the rows which share a ring position; by default their hashes do.
+    number the rows of a shard from 0 without gaps.  A kept column that has the name
+    of a result gives way to it.
 
-    A null text counts as empty.  Rows without a doc_id are placed by their
-    text; rows repeating a doc_id are placed one by one, each with a slot of its
-    own.  No rows give an empty result.  Other columns are ignored.
+    A null text counts as empty.  Rows without a doc_id are placed by their text;
+    rows repeating a doc_id are placed one by one, each with a slot of its own.  No
+    rows give an empty result.
     """
+    spark = docs.sparkSession
     text = F.coalesce("text", F.lit(""))
-    place = F.coalesce(F.xxhash64("doc_id") + F.when(F.col("doc_id").isNotNull(), 0), F.xxhash64(text))
+    place = F.when(F.col("doc_id").isNull(), F.xxhash64(text)).otherwise(F.xxhash64("doc_id"))
+    results = ("size", "text_crc32", "shard", "slot")
     rows = docs.select(
-        "doc_id", (F.octet_length(text) + 16).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"),
-        place.alias("_hash"), F.pmod(place, F.lit(RING)).cast("int").alias("_position"),
-        F.struct(*(order or [place])).alias("_order"))
-    spark = docs.sparkSession
+        F.struct(*[docs[name] for name in keep if name not in results]).alias("_kept"), place.alias("_hash"),
+        F.pmod(place, F.lit(RING)).cast("int").alias("_position"),
+        (F.octet_length(text) + 16).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"))
     counts = {r[0]: r[1] for r in rows.groupBy("_position").count().collect()}
     places = spark.createDataFrame(
         fill_clockwise(counts, virtual_nodes(spark, shards, nodes), shards),
         "_position int, _first long, _last long, shard int, _slot long")
-    ranked = rows.withColumn("_rank", F.row_number().over(
-        Window.partitionBy("_position").orderBy("_order", "_hash", "doc_id", "text_crc32")) - 1)
-    # At most RING + shards places exist, so they fit any executor.
+    ranked = rows.withColumn("_rank", F.row_number().over(Window.partitionBy("_position").orderBy("_hash", "text_crc32", "size")) - 1)
+    # There are at most RING + shards places, so they fit any executor.
     return (ranked.join(F.broadcast(places), "_position")
             .where(F.col("_rank").between(F.col("_first"), F.col("_last")))
-            .select("doc_id", "size", "text_crc32", "shard", (F.col("_slot") + F.col("_rank") - F.col("_first")).alias("slot")))
+            .select("_kept.*", "size", "text_crc32", "shard", (F.col("_slot") + F.col("_rank") - F.col("_first")).alias("slot")))
