@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from newsmeter.session import checkpoint_root
+
 #: log2 of the sketch size; the standard error is about 1.04 / sqrt(2 ** LG_K), here 3 %.
 LG_K = 10
 #: Estimates within this share of the threshold are counted exactly; over six standard errors.
@@ -21,10 +23,10 @@ def line_hash(line: Column) -> Column:
     return F.xxhash64(F.btrim(line))
 
 
-def site_lines(docs: DataFrame) -> DataFrame:
-    """``site`` and ``line``, the hash, of every line that is not blank."""
-    lines = docs.select(F.col("source").alias("site"), F.explode(F.split("text", "\n")).alias("_line"))
-    return lines.where(F.btrim("_line") != "").select("site", line_hash(F.col("_line")).alias("line"))
+def document_lines(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``site`` and ``line``, the hash, of every line that is not blank."""
+    lines = docs.select("doc_id", F.col("source").alias("site"), F.explode(F.split("text", "\n")).alias("_line"))
+    return lines.where(F.btrim("_line") != "").select("doc_id", "site", line_hash(F.col("_line")).alias("line"))
 
 
 def shared_lines(lines: DataFrame, min_sites: int) -> DataFrame:
@@ -54,11 +56,11 @@ def remove_boilerplate(docs: DataFrame, min_sites: int = 10) -> DataFrame:
     site.  Rows that repeat a doc_id are cleaned each by its own lines.  Other
     columns are ignored; no documents give an empty result.
     """
-    boilerplate = shared_lines(site_lines(docs), min_sites).select("line")
+    checkpoint_root(docs.sparkSession)
     rows = docs.select("doc_id", "text")
-    carried = (rows.select("doc_id", F.explode(F.split("text", "\n")).alias("_line")).where(F.btrim("_line") != "")
-               .select("doc_id", line_hash(F.col("_line")).alias("line")).distinct())
-    drop = carried.join(boilerplate, "line").groupBy(F.col("doc_id").alias("_id")).agg(F.collect_set("line").alias("_drop"))
+    carried = document_lines(docs).checkpoint()  # numbers only, so that the texts are split once
+    drop = (carried.join(shared_lines(carried, min_sites).select("line"), "line")
+            .groupBy(F.col("doc_id").alias("_id")).agg(F.collect_set("line").alias("_drop")))
     marked = rows.join(drop, F.col("doc_id").eqNullSafe(F.col("_id")), "left")
     lines = F.split("text", "\n")
     kept = F.when(F.col("_drop").isNull(), lines).otherwise(
