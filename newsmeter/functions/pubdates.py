@@ -25,7 +25,7 @@ NAMED_ZONES = {"GMT": "+00:00", "UT": "+00:00", "UTC": "+00:00", "Z": "+00:00",
 
 _RFC822 = (r"^(?i:(?:Mon|Tue|Wed|Thu|Fri|Sat|Sun)\s*,\s*)?(\d{1,2})\s+"
            r"(?i:(Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec))\s+(\d{4}|\d{2})\s+"
-           r"(\d{1,2}):(\d{2})(?::(\d{2}))?\s+([+-]\d{4}|GMT|UT|UTC|Z|MSK)$")
+           r"(\d{2}):(\d{2})(?::(\d{2}))?\s+([+-]\d{4}|GMT|UT|UTC|Z|MSK)$")
 _ISO8601 = (r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2})(?:\.(\d+))?"
             r"(Z|[+-]\d{2}:\d{2})$")
 _PATTERN = "yyyy-MM-dd HH:mm:ss.SSSSSSXXX"

@@ -2,9 +2,8 @@
 
 Each function is a pure plan: it takes the staged batch and the current
 tables and returns the rows that are new.  ``plans.warehouse`` appends them.
-Rule and lookup tables are a few dozen rows and are broadcast; the batch and
-the core tables are joined by shuffle, and adaptive execution splits the hot
-entity's partition.
+Adaptive execution broadcasts the rule and lookup tables while they are small,
+and splits the hot entity's partition where large tables are joined.
 """
 
 from __future__ import annotations
@@ -38,7 +37,7 @@ def one_hop_synonyms(synonym_rules: DataFrame) -> DataFrame:
 
 def _drop_typed_exclusions(rows: DataFrame, name: str, type_col: str,
                            exclusion_rules: DataFrame) -> DataFrame:
-    ex = F.broadcast(typed_exclusion_keys(exclusion_rules))
+    ex = typed_exclusion_keys(exclusion_rules)
     return rows.join(ex, (F.col(name) == ex.x_name) & (F.col(type_col) == ex.x_type), "left_anti")
 
 
@@ -63,10 +62,10 @@ def qualified_names(stg_news: DataFrame, entity_types: DataFrame, exclusion_rule
     rows = (stg_news.where(F.length("entity_nm") <= MAX_NAME_LENGTH)
             .withColumn("entity_name", fold("entity_nm"))
             .withColumn("entity_type_id", F.col("entity_type")))
-    rows = rows.join(F.broadcast(entity_types.select("entity_type_id").distinct()),
+    rows = rows.join(entity_types.select("entity_type_id").distinct(),
                      "entity_type_id", "left_semi")
     rows = _drop_typed_exclusions(rows, "entity_name", "entity_type_id", exclusion_rules)
-    aliases = F.broadcast(alias_names(synonym_rules))
+    aliases = alias_names(synonym_rules)
     return rows.join(aliases, rows.entity_name == aliases.alias_name, "left_anti")
 
 
@@ -82,7 +81,7 @@ def load_entities(stg_news: DataFrame, entity: DataFrame, entity_types: DataFram
                   exclusion_rules: DataFrame, synonym_rules: DataFrame) -> DataFrame:
     """New entities of the batch: candidates with no entity of equal name and type."""
     cand = entity_candidates(stg_news, entity_types, exclusion_rules, synonym_rules)
-    known = entity.select("entity_name", "entity_type_id")
+    known = entity.select(fold("entity_name").alias("entity_name"), "entity_type_id")
     new = cand.join(known, ["entity_name", "entity_type_id"], "left_anti")
     return new.select(entity_key_id(F.col("entity_name"), F.col("entity_type_id")).alias("entity_id"),
                       "entity_name", "entity_type_id")
@@ -98,7 +97,7 @@ def article_candidates(stg_news: DataFrame, tz: str = "UTC") -> DataFrame:
 
 def unknown_source_rows(stg_news: DataFrame, news_sources: DataFrame) -> DataFrame:
     """Staged rows whose source code is not registered; they are quarantined."""
-    src = F.broadcast(news_sources.select(F.col("news_src_id").alias("news_src")).distinct())
+    src = news_sources.select(F.col("news_src_id").alias("news_src")).distinct()
     return stg_news.join(src, "news_src", "left_anti")
 
 
@@ -110,7 +109,7 @@ def load_news(stg_news: DataFrame, news: DataFrame, news_sources: DataFrame,
     uid never matches history, so such an article is always new.
     """
     cand = article_candidates(stg_news, tz)
-    cand = cand.join(F.broadcast(news_sources.select("news_src_id").distinct()), "news_src_id", "left_semi")
+    cand = cand.join(news_sources.select("news_src_id").distinct(), "news_src_id", "left_semi")
     stored = news.select(F.col("news_external_uid").alias("_uid")).where(F.col("_uid").isNotNull()).distinct()
     cand = cand.join(stored, cand.news_external_uid == stored._uid, "left_anti")
     return cand.select(article_key_id(F.col("news_date"), F.col("news_src_id"),
@@ -126,7 +125,7 @@ def resolved_mentions(stg_news: DataFrame, synonym_rules: DataFrame,
             .select("news_uid", "entity_nm", "entity_type", fold("entity_nm").alias("n"), *keep)
             .distinct())
     rows = _drop_typed_exclusions(rows, "n", "entity_type", exclusion_rules)
-    syn = F.broadcast(one_hop_synonyms(synonym_rules))
+    syn = one_hop_synonyms(synonym_rules)
     rows = rows.join(syn, rows.n == syn.alias_name, "left")
     return rows.select("news_uid", "entity_nm", "entity_type",
                        F.coalesce("canonical_name", "n").alias("resolved_name"), *keep)

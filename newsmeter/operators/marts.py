@@ -8,8 +8,8 @@ dropped, whatever the rule's type.
 Links are first counted per (date, source, entity): the hot entity collapses
 to one row per date and source before it meets the entity table, so no join
 below the first aggregation is skewed.  The rule-derived id maps are bounded
-by the rule tables (a few dozen rules, at most one entity per type and name)
-and are broadcast.
+by the rule tables (a few dozen rules, at most one entity per type and name),
+and adaptive execution broadcasts them while they are small.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from newsmeter.functions.names import fold
+from newsmeter.session import checkpoint_root
 
 WEEK_LOOKBACK = 7     # weekly window is [d-7, d]: 8 calendar days
 MONTH_LOOKBACK = 30   # monthly window is [d-30, d]: 31 calendar days
@@ -73,21 +74,21 @@ def synonym_id_map(synonym_rules: DataFrame, entity: DataFrame) -> DataFrame:
                           F.col("entity_type_id").alias("canonical_type"))
     alias = entity.select(F.col("entity_name").alias("a_name"), F.col("entity_id").alias("alias_id"),
                           F.col("entity_type_id").alias("alias_type"))
-    return (F.broadcast(rules).join(canon, "c_name").join(alias, "a_name")
+    return (rules.join(canon, "c_name").join(alias, "a_name")
             .select("canonical_id", "alias_id", "alias_type", "canonical_type"))
 
 
 def excluded_entity_ids(exclusion_rules: DataFrame, entity: DataFrame) -> DataFrame:
     """Entities whose name an exclusion rule names, the rule's type ignored."""
-    names = F.broadcast(exclusion_rules.select(fold("entity_name").alias("entity_name")).distinct())
+    names = exclusion_rules.select(fold("entity_name").alias("entity_name")).distinct()
     return entity.join(names, "entity_name", "left_semi").select("entity_id", "entity_name", "entity_type_id")
 
 
 def resolved_daily_counts(counts: DataFrame, synonym_rules: DataFrame, entity: DataFrame) -> DataFrame:
     """Move alias counts to their canonical ids (one copy per map row); the
     entity type stays the counted entity's type.  Exclusions not applied."""
-    id_map = F.broadcast(synonym_id_map(synonym_rules, entity).select(
-        F.col("alias_id").alias("entity_id"), "canonical_id"))
+    id_map = synonym_id_map(synonym_rules, entity).select(
+        F.col("alias_id").alias("entity_id"), "canonical_id")
     moved = counts.join(id_map, "entity_id", "left")
     return (moved.select("news_date", "news_src_id",
                          F.coalesce("canonical_id", "entity_id").alias("entity_id"),
@@ -102,7 +103,7 @@ def daily_mentions(news: DataFrame, news_x_entity: DataFrame, entity: DataFrame,
     (an open end when None)."""
     counts = daily_link_counts(news, news_x_entity, entity, start, end)
     resolved = resolved_daily_counts(counts, synonym_rules, entity)
-    dropped = F.broadcast(excluded_entity_ids(exclusion_rules, entity).select("entity_id"))
+    dropped = excluded_entity_ids(exclusion_rules, entity).select("entity_id")
     return (resolved.join(dropped, "entity_id", "left_anti")
             .select(*DAILY_KEY, F.col("mention_qnt").cast("bigint")))
 
@@ -111,8 +112,8 @@ def late_synonyms(news: DataFrame, news_x_entity: DataFrame, entity: DataFrame,
                   synonym_rules: DataFrame) -> DataFrame:
     """Facts that synonyms move at count time, per alias and canonical entity."""
     counts = daily_link_counts(news, news_x_entity, entity)
-    id_map = F.broadcast(synonym_id_map(synonym_rules, entity).select(
-        F.col("alias_id").alias("entity_id"), "canonical_id"))
+    id_map = synonym_id_map(synonym_rules, entity).select(
+        F.col("alias_id").alias("entity_id"), "canonical_id")
     return (counts.join(id_map, "entity_id")
             .groupBy("news_date", "news_src_id", F.col("entity_id").alias("alias_id"), "canonical_id",
                      "entity_type_id")
@@ -123,7 +124,7 @@ def late_exclusions(news: DataFrame, news_x_entity: DataFrame, entity: DataFrame
                     synonym_rules: DataFrame, exclusion_rules: DataFrame) -> DataFrame:
     """Resolved daily counts that exclusions remove at count time."""
     resolved = resolved_daily_counts(daily_link_counts(news, news_x_entity, entity), synonym_rules, entity)
-    dropped = F.broadcast(excluded_entity_ids(exclusion_rules, entity).select("entity_id"))
+    dropped = excluded_entity_ids(exclusion_rules, entity).select("entity_id")
     return (resolved.join(dropped, "entity_id", "left_semi")
             .select(*DAILY_KEY, F.col("mention_qnt").cast("bigint").alias("removed_qnt")))
 
@@ -191,7 +192,8 @@ def mention_stats(daily: DataFrame, start: dt.date | str, end: dt.date | str,
     count on the as-of date are output, so weekly and monthly ranks may skip
     values.  ``daily`` holds daily mart rows covering [start - month, end].
     """
-    totals = rolling_totals(daily, start, end, week, month)
+    checkpoint_root(daily.sparkSession)
+    totals = rolling_totals(daily, start, end, week, month).checkpoint()  # read by each rank
     key = ["actual_date", "news_src_id", "entity_type_id"]
     out = totals.where(F.col("daily_qnt").isNotNull())
     for value, rank in (("daily_qnt", "daily_rank"), ("weekly_qnt", "weekly_rank"),
@@ -222,16 +224,16 @@ def mentions_view(daily: DataFrame, entity: DataFrame, entity_types: DataFrame,
                   news_sources: DataFrame) -> DataFrame:
     """Daily counts with the display names of source, type and entity."""
     return (daily.join(entity.select("entity_id", "entity_name"), "entity_id")
-            .join(F.broadcast(entity_types), "entity_type_id")
-            .join(F.broadcast(news_sources), "news_src_id")
+            .join(entity_types, "entity_type_id")
+            .join(news_sources, "news_src_id")
             .select("news_date", "news_src_name", "entity_type_name", "entity_name", "mention_qnt"))
 
 
 def named_stats(stats: DataFrame, entity: DataFrame, entity_types: DataFrame,
                 news_sources: DataFrame) -> DataFrame:
     return (stats.join(entity.select("entity_id", "entity_name"), "entity_id")
-            .join(F.broadcast(entity_types), "entity_type_id")
-            .join(F.broadcast(news_sources), "news_src_id")
+            .join(entity_types, "entity_type_id")
+            .join(news_sources, "news_src_id")
             .select("actual_date", "entity_type_name", "news_src_name", "entity_name",
                     "daily_qnt", "daily_rank", "weekly_qnt", "weekly_rank", "monthly_qnt", "monthly_rank"))
 

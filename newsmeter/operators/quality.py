@@ -20,7 +20,7 @@ def overlong_names(stg_news: DataFrame) -> DataFrame:
 
 
 def unknown_type_mentions(stg_news: DataFrame, entity_types: DataFrame) -> DataFrame:
-    types = F.broadcast(entity_types.select(F.col("entity_type_id").alias("entity_type")).distinct())
+    types = entity_types.select(F.col("entity_type_id").alias("entity_type")).distinct()
     return (stg_news.join(types, "entity_type", "left_anti")
             .groupBy("entity_type", "entity_nm")
             .agg(F.count(F.lit(1)).alias("rows"), F.countDistinct("news_uid").alias("articles")))
@@ -97,8 +97,8 @@ def constraint_violations(news: DataFrame, entity: DataFrame, news_x_entity: Dat
         return counts.select(F.lit(table).alias("table_name"), F.lit(rule).alias("rule"),
                              key.alias("row_key"), "rows")
 
-    srcs = F.broadcast(news_sources.select("news_src_id").distinct())
-    types = F.broadcast(entity_types.select("entity_type_id").distinct())
+    srcs = news_sources.select("news_src_id").distinct()
+    types = entity_types.select("entity_type_id").distinct()
     nid = F.col("news_id").cast("string")
     eid = F.col("entity_id").cast("string")
     link_key = F.concat_ws(":", nid, eid)
@@ -162,7 +162,7 @@ def lost_mentions(stg_news: DataFrame, news: DataFrame, entity: DataFrame, entit
     lost = groups.join(linked, groups.news_uid.eqNullSafe(linked.news_uid)
                        & groups.entity_nm.eqNullSafe(linked.entity_nm)
                        & groups.entity_type.eqNullSafe(linked.entity_type), "left_anti")
-    ex = F.broadcast(core.typed_exclusion_keys(exclusion_rules).withColumn("_x", F.lit(True)))
+    ex = core.typed_exclusion_keys(exclusion_rules).withColumn("_x", F.lit(True))
     uids = (art.where(F.col("news_external_uid").isNotNull())
             .select(F.col("news_external_uid").alias("news_uid")).distinct().withColumn("_a", F.lit(True)))
     flagged = (lost.withColumn("n", fold("entity_nm"))

@@ -1,7 +1,7 @@
 """What the synonym and exclusion rules do to staged names, and rule audits.
 
 Names are compared folded (Unicode full upper-casing, nothing trimmed).  The
-rule tables are small and broadcast; the staged batch is grouped with partial
+rule tables are small; the staged batch is grouped with partial
 aggregation, so the hot spelling is combined inside each task first.
 """
 
@@ -20,9 +20,9 @@ def _padded(c: str):
 
 def typed_exclusions(stg_news: DataFrame, exclusion_rules: DataFrame) -> DataFrame:
     """Staged (name, type) that a typed exclusion removes at load, per rule."""
-    rules = F.broadcast(exclusion_rules.where(F.col("entity_type_id").isNotNull()).select(
+    rules = exclusion_rules.where(F.col("entity_type_id").isNotNull()).select(
         F.col("entity_name").alias("rule_name"), fold("entity_name").alias("_n"),
-        F.col("entity_type_id").alias("_t")))
+        F.col("entity_type_id").alias("_t"))
     rows = stg_news.select("entity_nm", "entity_type", fold("entity_nm").alias("n"))
     return (rows.join(rules, (rows.n == rules._n) & (rows.entity_type == rules._t))
             .groupBy("entity_nm", "entity_type", "rule_name").agg(F.count(F.lit(1)).alias("rows")))
@@ -30,7 +30,7 @@ def typed_exclusions(stg_news: DataFrame, exclusion_rules: DataFrame) -> DataFra
 
 def alias_mentions(stg_news: DataFrame, synonym_rules: DataFrame) -> DataFrame:
     """Staged names that are aliases, with how many canonical names they have."""
-    syn = F.broadcast(one_hop_synonyms(synonym_rules))
+    syn = one_hop_synonyms(synonym_rules)
     counted = (stg_news.select("entity_nm", "entity_type", fold("entity_nm").alias("alias_name"))
                .groupBy("entity_nm", "entity_type", "alias_name").agg(F.count(F.lit(1)).alias("rows")))
     return (counted.join(syn, "alias_name")
@@ -42,7 +42,7 @@ def resolve_synonyms(stg_news: DataFrame, synonym_rules: DataFrame) -> DataFrame
     """One-hop canonical names of each distinct folded staged name and type."""
     names = (stg_news.where(F.col("entity_nm").isNotNull())
              .select(fold("entity_nm").alias("entity_name"), "entity_type").distinct())
-    syn = F.broadcast(one_hop_synonyms(synonym_rules))
+    syn = one_hop_synonyms(synonym_rules)
     return (names.join(syn, names.entity_name == syn.alias_name, "left")
             .select("entity_name", "entity_type",
                     F.coalesce("canonical_name", "entity_name").alias("resolved_name"))
@@ -57,7 +57,7 @@ def synonym_rule_audit(synonym_rules: DataFrame, entity: DataFrame) -> DataFrame
     per_pair = r.groupBy("ua", "uc").agg(F.count(F.lit(1)).alias("n_same"))
     aliases = r.select(F.col("ua").alias("uc")).distinct().withColumn("chained", F.lit(True))
     names = (entity.select(F.col("entity_name").alias("uc")).distinct()
-             .join(F.broadcast(r.select("uc").distinct()), "uc", "left_semi")
+             .join(r.select("uc").distinct(), "uc", "left_semi")
              .withColumn("has_entity", F.lit(True)))
     out = (r.join(per_alias, "ua").join(per_pair, ["ua", "uc"]).join(aliases, "uc", "left")
            .join(names, "uc", "left")
@@ -77,7 +77,7 @@ def exclusion_rule_audit(exclusion_rules: DataFrame, entity: DataFrame) -> DataF
     r = exclusion_rules.select("entity_name", "entity_type_id", fold("entity_name").alias("u"))
     dup = r.groupBy("u").agg(F.count(F.lit(1)).alias("n_same"))
     ents = (entity.select(F.col("entity_name").alias("u"), F.col("entity_type_id").alias("et"))
-            .join(F.broadcast(r.select("u").distinct()), "u", "left_semi"))
+            .join(r.select("u").distinct(), "u", "left_semi"))
     per_name = ents.groupBy("u").agg(F.collect_set("et").alias("types"))
     out = (r.join(dup, "u").join(per_name, "u", "left")
            .select("entity_name", "entity_type_id",
@@ -91,7 +91,7 @@ def exclusion_rule_audit(exclusion_rules: DataFrame, entity: DataFrame) -> DataF
     return out.where("null_type OR no_entity OR type_mismatch OR padded OR case_duplicate")
 
 
-def synonym_chains(synonym_rules: DataFrame, max_hops: int | None = None) -> DataFrame:
+def synonym_chains(synonym_rules: DataFrame) -> DataFrame:
     """Names reachable from each alias by two or more rule edges.
 
     Shortest distances are found breadth first: each round joins the newest
@@ -103,9 +103,9 @@ def synonym_chains(synonym_rules: DataFrame, max_hops: int | None = None) -> Dat
              .where(F.col("a") != F.col("b")).distinct().cache())
     dist = edges.withColumn("d", F.lit(1))
     frontier = dist
-    limit = max_hops or (edges.select("a").union(edges.select("b")).distinct().count() + 1)
+    limit = (edges.select("a").union(edges.select("b")).distinct().count() + 1)
     for _ in range(limit):
-        step = (frontier.alias("f").join(F.broadcast(edges).alias("e"), F.col("f.b") == F.col("e.a"))
+        step = (frontier.alias("f").join(edges.alias("e"), F.col("f.b") == F.col("e.a"))
                 .select(F.col("f.a").alias("a"), F.col("e.b").alias("b"), (F.col("f.d") + 1).alias("d"))
                 .join(dist.select("a", "b"), ["a", "b"], "left_anti")
                 .groupBy("a", "b").agg(F.min("d").alias("d"))).cache()

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsmeter.operators import extract
-from newsmeter.session import configure
+from newsmeter.session import checkpoint_root, configure
 from newsmeter.sources import snapshots as snap
 
 STAGED_COLUMNS = ["news_datetime", "news_src", "news_uid", "entity_nm", "entity_type"]
@@ -42,13 +42,9 @@ class SnapshotBatch:
 
     @cached_property
     def parsed(self) -> DataFrame:
-        return snap.parsed_snapshots(self.snapshots, self.news_sources)
-
-    def materialize_parsed(self) -> None:
-        """Checkpoint the parsed files, so every output reads one parse."""
-        from newsmeter.session import checkpoint_root
+        """The parsed files, checkpointed so that everything derived from them reads one parse."""
         checkpoint_root(self.snapshots.sparkSession)
-        self.__dict__["parsed"] = self.parsed.checkpoint(eager=True)
+        return snap.parsed_snapshots(self.snapshots, self.news_sources).checkpoint()
 
     @cached_property
     def quarantined(self) -> DataFrame:

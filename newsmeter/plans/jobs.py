@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsmeter.operators import core, marts
-from newsmeter.session import checkpoint_root, configure
-from newsmeter.sources.tables import Tables
+from newsmeter.session import checkpoint_root, configure, work_folder
+from newsmeter.sources.tables import SCHEMAS, Tables
 
 
 def _tables(spark: SparkSession, folder: str) -> Tables:
@@ -83,9 +83,12 @@ def monthly_ranks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def mentions_view(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily counts with display names, also published as the view ``vw_mentions``."""
     t = _tables(spark, folder)
     s, e = _range(t, None, None)
-    return marts.mentions_view(_daily(t, s, e), t.entity, t.entity_types, t.news_sources)
+    view = marts.mentions_view(_daily(t, s, e), t.entity, t.entity_types, t.news_sources)
+    view.createOrReplaceTempView("vw_mentions")
+    return view
 
 
 def latest_board(daily: DataFrame, entity: DataFrame, entity_types: DataFrame,
@@ -106,13 +109,16 @@ def latest_board(daily: DataFrame, entity: DataFrame, entity_types: DataFrame,
 
 
 def leaderboard_view(spark: SparkSession, folder: str) -> DataFrame:
+    """The published leaderboard, also available as the view ``vw_mentions_stat``."""
     t = _tables(spark, folder)
     s, e = _range(t, None, None)
     checkpoint_root(spark)
     # The daily counts are read twice (latest date, then the ranking), so
     # they are materialised once in the shared checkpoint folder.
     daily = _daily(t, s, e).checkpoint(eager=True)
-    return latest_board(daily, t.entity, t.entity_types, t.news_sources)
+    board = latest_board(daily, t.entity, t.entity_types, t.news_sources)
+    board.createOrReplaceTempView("vw_mentions_stat")
+    return board
 
 
 def leaderboard_on_date(spark: SparkSession, folder: str, day="2026-09-15") -> DataFrame:
@@ -342,16 +348,20 @@ def article_dates_by_zone(spark: SparkSession, folder: str, tz: str = "Europe/Mo
 
 
 def constraint_violations(spark: SparkSession, folder: str) -> DataFrame:
+    """Violations of the declared rules, written to a new quality table and read from it."""
     from newsmeter.operators import quality
     t = _tables(spark, folder)
-    return quality.constraint_violations(t.news, t.entity, t.news_x_entity, t.news_sources, t.entity_types)
+    found = quality.constraint_violations(t.news, t.entity, t.news_x_entity, t.news_sources, t.entity_types)
+    table = f"{work_folder(spark, 'quality')}/constraint_violations.parquet"
+    found.write.parquet(table)
+    return spark.read.parquet(table)
 
 
 def mart_invariants(spark: SparkSession, folder: str) -> DataFrame:
     from newsmeter.operators import quality
     t = _tables(spark, folder)
     s, e = _range(t, None, None)
-    return quality.mart_invariants(_daily(t, s, e), mention_stats(spark, folder, s, e))
+    return quality.mart_invariants(_daily(t, s, e), mention_stats(spark, folder, s, e).checkpoint())
 
 
 def lost_mentions(spark: SparkSession, folder: str) -> DataFrame:
@@ -393,9 +403,12 @@ def missed_polls(spark: SparkSession, folder: str, start: str = "2026-07-01", en
 
 
 def fetch_snapshots(spark: SparkSession, folder: str, timeout: float = 10.0) -> DataFrame:
-    """Fetch every registered feed once (rows carry the body or the error)."""
-    from newsmeter.sources import feeds
-    return feeds.fetch_snapshots(_tables(spark, folder).rss_feeds, timeout)
+    """Fetch every registered feed once and land each body as a file in a new folder; rows carry the body or the error."""
+    from newsmeter.sources import feeds, landing
+    fetched = feeds.fetch_snapshots(_tables(spark, folder).rss_feeds, timeout)
+    target = work_folder(spark, "landing")
+    landing.write_files(fetched.where(F.col("body").isNotNull()), target if ":" in target else f"file://{target}")
+    return fetched
 
 
 # ---------------------------------------------------------------- one load of a batch, in memory
@@ -467,6 +480,10 @@ def backfill_marts(spark: SparkSession, folder: str, start=None, end=None) -> Da
     from newsmeter.plans import warehouse as W
     wh = W.new_warehouse(spark, "backfill", seed=folder)
     lo, hi = W.article_dates(wh)
+    if lo is None:
+        return spark.createDataFrame([], SCHEMAS["dm_mentions_stat"]).select(*marts.STAT_COLUMNS)
+    # The new warehouse has no daily mart yet; totals need the days before and after the range too.
+    W.recount_daily(wh, lo, hi)
     s, e = W.backfill_marts(wh, start or lo, end or hi)
     return (wh.mart("dm_mentions_stat").where(F.col("actual_date").between(F.lit(s), F.lit(e)))
             .select(*marts.STAT_COLUMNS))

@@ -29,6 +29,8 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,12 +40,14 @@ from newsmeter.operators import core, marts
 from newsmeter.operators.staging import STAGED_COLUMNS, SnapshotBatch
 from newsmeter.plans import windowed
 from newsmeter.plans.windowed import window_index
-from newsmeter.session import checkpoint_root, configure
+from newsmeter.session import checkpoint_root, configure, work_folder
 from newsmeter.sources.tables import SCHEMAS, _exists, read_table, table_path
 
 LOOKBACK_DAYS = 2          # the scheduled refresh recounts [today-2, today]
 CORE = ("news", "entity", "news_x_entity")
 LEDGERS = {
+    "planned_loads": "load_id string",
+    "finished_loads": "load_id string",
     "staging_consumed": "batch_id string, consumed_at timestamp",
     "consumed_snapshots": "file_name string, batch_id string, consumed_at timestamp",
     "quarantined_snapshots": "file_name string, reason string, body binary, batch_id string",
@@ -53,6 +57,9 @@ LEDGERS = {
     "quarantined_staging": ("news_datetime timestamp, news_src string, news_uid string, entity_nm string, "
                             "entity_type string, load_date timestamp_ntz, batch_id string"),
 }
+# What a load appends, in order, and the columns by which a row is known again.
+LOADED = {"quarantined_staging": ["batch_id"], "entity": ["entity_id"], "news": ["news_id"],
+          "news_x_entity": ["news_id", "entity_id"], "staging_consumed": ["batch_id"]}
 STAGING_SCHEMA = T.StructType(list(SCHEMAS["stg_news"].fields) + [
     T.StructField("win", T.LongType(), True), T.StructField("batch_id", T.StringType(), True)])
 SEED_BATCH = "seed"
@@ -124,8 +131,9 @@ class Warehouse:
         rows = parts[0]
         for p in parts[1:]:
             rows = rows.unionByName(p)
-        done = F.broadcast(self.ledger("staging_consumed").select("batch_id").distinct())
-        return rows.join(done, "batch_id", "left_anti")
+        # Few batches are pending at a time; naming them prunes the partitions of all others.
+        pending = rows.select("batch_id").distinct().join(self.ledger("staging_consumed"), "batch_id", "left_anti")
+        return rows.where(F.col("batch_id").isin([r[0] for r in pending.collect()]))
 
     def mart(self, name: str) -> DataFrame:
         own = self._own(name)
@@ -173,7 +181,8 @@ class Warehouse:
                 markers = markers.withColumn(c, F.lit(None).cast(schema[c].dataType))
         out = stamped.select(*cols).unionByName(markers.select(*cols))
         sort_cols = [date_col] + (["monthly_rank"] if "monthly_rank" in cols else [])
-        (out.repartition(date_col).sortWithinPartitions(*sort_cols)
+        # Adaptive execution splits a date with many rows over several tasks.
+        (out.hint("rebalance", date_col).sortWithinPartitions(*sort_cols)
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(date_col).parquet(table_path(self.root, name)))
 
@@ -192,31 +201,43 @@ def stage_snapshots(wh: Warehouse, snapshots: DataFrame, batch_id: str, extracto
     done = wh.ledger("consumed_snapshots").select("file_name").distinct()
     pending = snapshots.join(done, "file_name", "left_anti").repartition("file_name")
     batch = SnapshotBatch(pending, wh.lookup("news_sources"), wh.lookup("name_forms"), extractor)
-    # The parsed files feed four outputs; parse them once.
-    batch.materialize_parsed()
     now = F.lit(_now())
     tag = F.lit(batch_id).alias("batch_id")
     # Quarantined files keep their bytes here for inspection, wherever the
     # landed file itself goes.
-    kept = batch.quarantined.join(pending.select("file_name", "body"), "file_name")
-    wh.replace_batch("quarantined_snapshots", batch_id, kept.select("file_name", "reason", "body", tag))
+    # A file that an earlier run quarantined for the same reason is there already.
+    known = wh.ledger("quarantined_snapshots").where(F.col("batch_id") != batch_id).select("file_name", "reason")
+    kept = (batch.quarantined.join(known, ["file_name", "reason"], "left_anti")
+            .join(pending.select("file_name", "body"), "file_name"))
+    wh.replace_batch("quarantined_snapshots", batch_id, wh._stable(kept.select("file_name", "reason", "body", tag)))
     wh.replace_batch("rejected_items", batch_id, batch.rejected.select("*", tag))
     win = (window_index(F.unix_seconds(F.col("poll_time"))) if windowed else F.lit(None).cast("bigint"))
+    # Each window is a batch of its own, so that it can wait until it is over.
+    staged_tag = F.concat_ws("-", F.lit(batch_id), win.cast("string")).alias("batch_id")
     staged = (batch.staged.join(batch.usable_files().select("file_name", "poll_time"), "file_name")
-              .select(*STAGED_COLUMNS, now.cast("timestamp_ntz").alias("load_date"), win.alias("win"), tag))
+              .select(*STAGED_COLUMNS, now.cast("timestamp_ntz").alias("load_date"), win.alias("win"), staged_tag))
     wh.replace_batch("stg_news", batch_id, staged)
     wh.replace_batch("consumed_snapshots", batch_id, batch.usable_files().select(
         "file_name", tag, now.cast("timestamp").alias("consumed_at")))
 
 
-def load_staging(wh: Warehouse, tz: str = "UTC") -> None:
+def load_staging(wh: Warehouse, tz: str = "UTC", before: int | None = None) -> None:
     """Load every pending staged batch into the core, then clear staging.
 
+    Batches of the processing window ``before`` and of later ones keep waiting.
+
     Rows without a processing window (the staged table loaded as one batch)
-    join the first window.  Entities and articles are appended before links;
-    the batches are marked consumed only after the links are written.
+    join the first window.  What the load adds is written down before anything is
+    appended.  A load that was stopped is finished from there, so that it does not
+    take its own first rows for those of an earlier load.
     """
-    stg = wh._stable(wh.staging())
+    finish_load(wh)
+    pending = wh.staging()
+    if before is not None:
+        pending = pending.where(F.col("win").isNull() | (F.col("win") < before))
+    stg = wh._stable(pending)
+    if stg.isEmpty():
+        return
     first = stg.agg(F.min("win")).first()[0]
     stg = stg.withColumn("win", F.coalesce("win", F.lit(first if first is not None else 0).cast("bigint")))
     syn, exc = wh.lookup("synonym_rules"), wh.lookup("exclusion_rules")
@@ -226,13 +247,34 @@ def load_staging(wh: Warehouse, tz: str = "UTC") -> None:
     ents = wh._stable(windowed.new_entities(stg, entity0, types, exc, syn))
     arts = wh._stable(windowed.new_articles(stg, news0, sources, tz))
     links = windowed.new_links(stg, news0, entity0, links0, arts, ents, syn, exc)
-    links = wh._stable(links)
-    wh.append("quarantined_staging", core.unknown_source_rows(stg, sources).drop("win"), stable=True)
-    wh.append("entity", ents.select("entity_id", "entity_name", stamp, "entity_type_id"), stable=True)
-    wh.append("news", arts.select("news_id", "news_date", stamp, "news_src_id", "news_external_uid"), stable=True)
-    wh.append("news_x_entity", links.select("news_id", "entity_id", stamp), stable=True)
-    wh.append("staging_consumed", stg.select("batch_id").distinct()
-              .select("batch_id", F.lit(_now()).cast("timestamp").alias("consumed_at")), stable=True)
+    planned = {
+        "quarantined_staging": core.unknown_source_rows(stg, sources).drop("win"),
+        "entity": ents.select("entity_id", "entity_name", stamp, "entity_type_id"),
+        "news": arts.select("news_id", "news_date", stamp, "news_src_id", "news_external_uid"),
+        "news_x_entity": links.select("news_id", "entity_id", stamp),
+        "staging_consumed": stg.select("batch_id").distinct().select("batch_id", F.lit(_now()).cast("timestamp").alias("consumed_at")),
+    }
+    load = uuid.uuid4().hex
+    for name, rows in planned.items():
+        rows.write.parquet(f"{wh.root}/loads/{load}/{name}")
+    wh.append("planned_loads", wh.spark.createDataFrame([(load,)], LEDGERS["planned_loads"]), stable=True)
+    finish_load(wh)
+
+
+def finish_load(wh: Warehouse) -> None:
+    """Append what planned loads have not appended yet, links last and then the cleared batches."""
+    open_loads = wh.ledger("planned_loads").join(wh.ledger("finished_loads"), "load_id", "left_anti").collect()
+    for (load,) in open_loads:
+        for name, keys in LOADED.items():
+            own = wh._own(name)
+            rows = wh.spark.read.parquet(f"{wh.root}/loads/{load}/{name}")
+            if own is None:
+                wh.append(name, rows, stable=True)
+            else:
+                present = own.select(*[F.col(k).alias(f"_{k}") for k in keys]).distinct()
+                same = reduce(and_, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys])
+                wh.append(name, rows.join(present, same, "left_anti"))
+        wh.append("finished_loads", wh.spark.createDataFrame([(load,)], LEDGERS["finished_loads"]), stable=True)
 
 
 def article_dates(wh: Warehouse) -> tuple[dt.date | None, dt.date | None]:
@@ -296,12 +338,13 @@ def refresh(wh: Warehouse, snapshots: DataFrame | None = None, start=None, end=N
 
 
 def daily_with_names(wh: Warehouse) -> DataFrame:
-    """The daily mart with the resolved entity's stored name."""
-    return (wh.mart("dm_mentions").join(wh.core("entity").select("entity_id", "entity_name"), "entity_id", "left")
-            .select("news_date", "news_src_id", "entity_name", "entity_type_id", "mention_qnt"))
+    """The daily mart with the name and type that the resolved entity is stored with."""
+    return (wh.mart("dm_mentions").drop("entity_type_id")
+            .join(wh.core("entity").select("entity_id", "entity_name", "entity_type_id"), "entity_id", "left")
+            .groupBy("news_date", "news_src_id", "entity_id", "entity_name", "entity_type_id")
+            .agg(F.sum("mention_qnt").alias("mention_qnt")).drop("entity_id"))
 
 
 def new_warehouse(spark: SparkSession, label: str, seed: str | None = None) -> Warehouse:
     """A warehouse in a new folder under the shared checkpoint root."""
-    root = f"{checkpoint_root(spark).rstrip('/')}/{label}-{uuid.uuid4().hex[:12]}"
-    return Warehouse(spark, root, seed)
+    return Warehouse(spark, work_folder(spark, label), seed)

@@ -22,13 +22,10 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-FETCH_SCHEMA = ("feed_url string, news_src string, fetched_at timestamp, file_name string, "
-                "body binary, error string")
+from newsmeter.session import checkpoint_root
+from newsmeter.sources.landing import with_file_names
 
-
-def snapshot_name(fetched_at: Column, news_src: Column) -> Column:
-    """``<epoch seconds>_<code>.xml``, the landing name of a snapshot."""
-    return F.concat(F.unix_seconds(fetched_at).cast("string"), F.lit("_"), news_src, F.lit(".xml"))
+FETCH_SCHEMA = "feed_url string, news_src string, fetched_at timestamp, body binary, error string"
 
 
 def _fetch_partition(timeout: float):
@@ -49,28 +46,25 @@ def _fetch_partition(timeout: float):
                 except Exception as exc:
                     # a failed feed becomes a row with its error, not a failed job
                     error = f"{type(exc).__name__}: {exc}"
-                name = f"{int(now.timestamp())}_{src}.xml"
-                rows.append((url, src, now, name, body, error))
-            yield pd.DataFrame(rows, columns=["feed_url", "news_src", "fetched_at", "file_name", "body", "error"])
+                rows.append((url, src, now, body, error))
+            yield pd.DataFrame(rows, columns=["feed_url", "news_src", "fetched_at", "body", "error"])
     return fetch
 
 
 def fetch_snapshots(rss_feeds: DataFrame, timeout: float = 30.0) -> DataFrame:
     """Download every registered feed once; one row per feed with its body or error."""
     feeds = rss_feeds.select("feed_url", "news_src").where(F.col("feed_url").isNotNull())
-    return feeds.repartition("feed_url").mapInPandas(_fetch_partition(timeout), FETCH_SCHEMA)
-
-
-def landed_snapshots(fetched: DataFrame) -> DataFrame:
-    """Fetched bodies as snapshot rows ``(file_name, body, modified_at)``."""
-    return (fetched.where(F.col("body").isNotNull())
-            .select("file_name", "body", F.col("fetched_at").alias("modified_at")))
+    fetched = feeds.repartition("feed_url").mapInPandas(_fetch_partition(timeout), FETCH_SCHEMA)
+    # The names depend on all responses of a source, so they are given to one download.
+    checkpoint_root(rss_feeds.sparkSession)
+    return with_file_names(fetched.checkpoint(), order="feed_url").select(
+        "feed_url", "news_src", "fetched_at", "file_name", "body", "error")
 
 
 # ---------------------------------------------------------------- cron schedules
 
 _FIELD = r"^(\*|\d+(-\d+)?)(/\d+)?(,(\*|\d+(-\d+)?)(/\d+)?)*$"
-_BOUNDS = [(0, 59), (0, 23), (1, 31), (1, 12), (0, 7)]
+_BOUNDS = [(0, 59), (0, 23), (1, 31), (1, 12), (0, 6)]
 
 
 def _field_values(field: Column, lo: int, hi: int) -> Column:
@@ -103,7 +97,7 @@ def parsed_schedules(rss_feeds: DataFrame) -> DataFrame:
     cols = []
     for i, (name, (lo, hi)) in enumerate(zip(["mins", "hours", "doms", "months", "dows"], _BOUNDS)):
         cols.append(F.when(ok, _field_values(parts.getItem(i), lo, hi)).alias(name))
-    star = [F.when(ok, parts.getItem(i).startswith("*")).alias(n) for i, n in ((2, "dom_any"), (4, "dow_any"))]
+    star = [F.when(ok, (parts.getItem(i) == "*")).alias(n) for i, n in ((2, "dom_any"), (4, "dow_any"))]
     out = rss_feeds.select("news_src", "feed_url", *cols, *star)
     valid = (F.col("mins").isNotNull() & F.col("hours").isNotNull() & F.col("doms").isNotNull()
              & F.col("months").isNotNull() & F.col("dows").isNotNull())
@@ -113,9 +107,8 @@ def parsed_schedules(rss_feeds: DataFrame) -> DataFrame:
 def fires_on(day: Column) -> Column:
     """Fire times of a parsed schedule on calendar date ``day`` (UTC)."""
     dow = F.dayofweek(day) - 1                                     # 0 = Sunday
-    dows = F.transform("dows", lambda x: F.when(x == 7, F.lit(0)).otherwise(x))
     in_dom = F.array_contains("doms", F.dayofmonth(day))
-    in_dow = F.array_contains(dows, dow)
+    in_dow = F.array_contains("dows", dow)
     day_ok = (F.when(~F.col("dom_any") & ~F.col("dow_any"), in_dom | in_dow)
               .when(~F.col("dom_any"), in_dom)
               .when(~F.col("dow_any"), in_dow)

@@ -6,42 +6,41 @@ Everything here is column expressions over a DataFrame of snapshots
 ``binaryFile`` folder scan and a file stream.
 
 Bodies are decoded by the charset their XML declaration names, on the JVM
-(``decode`` with a per-row charset).  A charset outside :data:`CHARSETS`, or
+(``decode`` with a per-row charset).  A charset the JVM does not know, or
 bytes that do not survive a decode/encode round trip, quarantine the file;
-so does a body ``from_xml`` cannot parse.  Items are read with an explicit
+so does a body that is not well-formed XML.  Items are read with an explicit
 schema that keeps each field as an array, so the first occurrence wins, and
 with surrounding white space kept.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from newsmeter.functions.names import MAX_UID_LENGTH
 from newsmeter.functions.pubdates import parse_pub_date
 
-# Charset names accepted in an XML declaration (lower-cased), all of which the
-# JVM decodes.  Anything else is quarantined as 'bad_charset'.
-CHARSETS = [
-    "utf-8", "utf8", "us-ascii", "ascii", "iso-8859-1", "latin1", "iso-8859-5",
-    "windows-1251", "cp1251", "windows-1252", "cp1252", "koi8-r", "koi8-u", "cp866", "ibm866",
-    "utf-16", "utf-16le", "utf-16be",
-]
 DEFAULT_CHARSET = "utf-8"
 
 _ITEM = T.StructType([T.StructField(n, T.ArrayType(T.StringType()), True)
                       for n in ("guid", "pubDate", "description")])
+_ITEMS = T.ArrayType(_ITEM)
 RSS_SCHEMA = T.StructType([
-    T.StructField("channel", T.StructType([T.StructField("item", T.ArrayType(_ITEM), True)]), True),
+    T.StructField("channel", T.ArrayType(T.StructType([T.StructField("item", T.ArrayType(_ITEM), True)])), True),
     T.StructField("_corrupt_record", T.StringType(), True),
 ])
 XML_OPTIONS = {"ignoreSurroundingSpaces": "false", "excludeAttribute": "true", "mode": "PERMISSIVE",
                "columnNameOfCorruptRecord": "_corrupt_record"}
 
-_DECLARED = r"^(?:\xEF\xBB\xBF)?\s*<\?xml[^>]*?encoding\s*=\s*[\"']([A-Za-z0-9._:-]+)[\"']"
-_ROOT = r"(?s)^(?:\x{FEFF})?\s*(?:<\?xml.*?\?>)?(?:\s*(?:<!--.*?-->|<!DOCTYPE[^>]*>|<\?.*?\?>))*\s*<([A-Za-z_][\w.:-]*)"
+_DECLARED = r"^(?:\xEF\xBB\xBF|\xFF\xFE|\xFE\xFF)?\s*<\?xml[^>]*?encoding\s*=\s*[\"']([A-Za-z0-9._:-]+)[\"']"
+_MISC = r"\s*(?:(?:<!--.*?-->|<\?.*?\?>)\s*)*"
+_PROLOG = rf"(?s)^{_MISC}(?:<!DOCTYPE[^\[>]*(?:\[.*?\]\s*)?>)?{_MISC}"
+_ROOT = rf"{_PROLOG}<([A-Za-z_][\w.:-]*)"
+_EMPTY_ROOT = rf"{_PROLOG}<[^<>]*/>{_MISC}$"
+# The last tag, if only comments and instructions follow it.
+_LAST_END = rf"(?s)</([A-Za-z_][\w.:-]*)\s*>{_MISC}$"
 
 
 def source_code(file_name: Column) -> Column:
@@ -58,20 +57,34 @@ def poll_time(file_name: Column) -> Column:
 
 
 def _seconds(digits: Column) -> Column:
-    # More than 12 digits is beyond any real poll time and would overflow.
-    return F.when((digits != "") & (F.length(digits) <= 12), F.timestamp_seconds(digits.cast("bigint")))
+    # The largest instant a timestamp can hold; later ones have no value.
+    seconds = digits.try_cast("bigint")
+    return F.when(seconds <= (1 << 63) // 1_000_000, F.timestamp_seconds(seconds))
 
 
 def declared_charset(body: Column) -> Column:
     """Charset named by the XML declaration, lower-cased; utf-8 if none."""
-    head = F.decode(F.substring(body, 1, 512), "ISO-8859-1")
-    name = F.regexp_extract(head, _DECLARED, 1)
+    head = F.substring_index(F.decode(body, "ISO-8859-1"), ">", 1)
+    name = F.regexp_extract(F.concat(F.translate(head, "\0", ""), F.lit(">")), _DECLARED, 1)
     return F.when(name == "", F.lit(DEFAULT_CHARSET)).otherwise(F.lower(name))
 
 
+def jvm_charsets(spark: SparkSession) -> list[str]:
+    """Every charset name and alias that the JVM knows, lower-cased."""
+    known = spark.sparkContext._jvm.java.nio.charset.Charset.availableCharsets().values()
+    return sorted({str(name).lower() for charset in known for name in [charset.name(), *charset.aliases()]})
+
+
+def byte_order(body: Column, charset: Column) -> Column:
+    """The charset to decode with: UTF-16 by the order its first two bytes show, big-endian without them."""
+    little = F.substring(body, 1, 2) == F.lit(b"\xff\xfe")
+    return (F.when(charset.isin("utf-16", "utf16", "utf_16") & little, F.lit("utf-16le"))
+            .when(charset.isin("utf-16", "utf16", "utf_16"), F.lit("utf-16be")).otherwise(charset))
+
+
 def snapshot_files(snapshots: DataFrame, news_sources: DataFrame) -> DataFrame:
     """One row per snapshot with its code, poll time, charset and size."""
-    codes = F.broadcast(news_sources.select(F.col("news_src_id").alias("_code")).distinct())
+    codes = news_sources.select(F.col("news_src_id").alias("_code")).distinct()
     files = snapshots.select(
         "file_name", source_code(F.col("file_name")).alias("news_src"),
         poll_time(F.col("file_name")).alias("poll_time"),
@@ -89,25 +102,28 @@ def parsed_snapshots(snapshots: DataFrame, news_sources: DataFrame) -> DataFrame
     (NULL for a usable file) and items (array of item structs, NULL when the
     root is not ``rss``).
     """
-    codes = F.broadcast(news_sources.select(F.col("news_src_id").alias("_code")).distinct())
+    codes = news_sources.select(F.col("news_src_id").alias("_code")).distinct()
     base = snapshots.select(
         "file_name", "body", source_code(F.col("file_name")).alias("news_src"),
         poll_time(F.col("file_name")).alias("poll_time"),
         declared_charset(F.col("body")).alias("charset"))
     base = (base.join(codes, base.news_src == codes._code, "left")
             .withColumn("known_source", F.col("_code").isNotNull()).drop("_code"))
-    supported = F.col("charset").isin(CHARSETS)
-    text = F.when(F.col("known_source") & supported, F.call_function("decode", F.col("body"), F.col("charset")))
-    decoded = base.withColumn("text", text)
-    clean = F.call_function("encode", F.col("text"), F.col("charset")) == F.col("body")
-    parsed = decoded.withColumn("xml", F.when(clean, F.from_xml(F.col("text"), RSS_SCHEMA, XML_OPTIONS)))
+    supported = F.col("charset").isin(jvm_charsets(snapshots.sparkSession))
+    base = base.withColumn("_codec", byte_order(F.col("body"), F.col("charset")))
+    text = F.when(F.col("known_source") & supported, F.call_function("decode", F.col("body"), F.col("_codec")))
+    clean = F.call_function("encode", F.col("_text"), F.col("_codec")) == F.col("body")
+    decoded = (base.withColumn("_text", text).withColumn("_clean", F.coalesce(clean, F.lit(False)))
+               .withColumn("text", F.regexp_replace("_text", "^\uFEFF", "")))
+    root = F.regexp_extract("text", _ROOT, 1)
+    closed = (F.regexp_extract("text", _LAST_END, 1) == root) | F.col("text").rlike(_EMPTY_ROOT)
+    parsed = decoded.withColumn("xml", F.when(F.col("_clean"), F.from_xml(F.col("text"), RSS_SCHEMA, XML_OPTIONS)))
     reason = (F.when(~F.col("known_source"), F.lit("unknown_source"))
-              .when(~supported | ~F.coalesce(clean, F.lit(False)), F.lit("bad_charset"))
-              .when(F.col("xml._corrupt_record").isNotNull() | F.col("xml").isNull(), F.lit("malformed_xml")))
-    is_rss = F.regexp_extract(F.col("text"), _ROOT, 1) == "rss"
+              .when(~supported | ~F.col("_clean"), F.lit("bad_charset"))
+              .when(F.col("xml._corrupt_record").isNotNull() | F.col("xml").isNull() | ~closed, F.lit("malformed_xml")))
+    items = F.flatten(F.transform("xml.channel", lambda channel: F.coalesce(channel["item"], F.array().cast(_ITEMS))))
     return parsed.select("file_name", "news_src", "poll_time", "known_source", "charset",
-                         reason.alias("reason"),
-                         F.when(is_rss, F.col("xml.channel.item")).alias("items"))
+                         reason.alias("reason"), F.when(root == "rss", items).alias("items"))
 
 
 def quarantined_snapshots(parsed: DataFrame) -> DataFrame:

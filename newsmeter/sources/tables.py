@@ -8,8 +8,6 @@ the right shape, so a first run against an empty warehouse needs no setup.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -57,13 +55,9 @@ def table_path(folder: str, name: str) -> str:
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
-    if "://" not in path or path.startswith("file:"):
-        local = path[len("file:"):] if path.startswith("file:") else path
-        return os.path.exists(local.replace("///", "/", 1) if local.startswith("///") else local)
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
+    """Whether Spark would find the path; without a scheme it lies in the default file system."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return bool(target.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).exists(target))
 
 
 def empty(spark: SparkSession, name: str) -> DataFrame:

@@ -3,16 +3,19 @@
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from newsmeter.plans import warehouse as W
-from newsmeter.sources.tables import Tables
+from newsmeter.sources.tables import SCHEMAS, Tables, table_path
 
 
 def _snapshot(wh):
     out = {}
     for t in ("news", "entity", "news_x_entity"):
         out[t] = wh.core(t).drop("load_time").count()
+    for t in W.LEDGERS:
+        out[t] = wh.ledger(t).count()
     out["daily"] = sorted(tuple(r) for r in wh.mart("dm_mentions").drop("load_time").collect())
     return out
 
@@ -41,3 +44,30 @@ def test_range_replace_drops_emptied_dates(spark, data_dir):
     before = wh.mart("dm_mentions").count()
     wh.replace_dates("dm_mentions", "news_date", day + dt.timedelta(days=1), day, empty)
     assert wh.mart("dm_mentions").count() == before
+
+
+@pytest.mark.parametrize("stop_at", ["entity", "news", "news_x_entity", "staging_consumed"])
+def test_a_stopped_load_ends_like_an_uninterrupted_one(spark, monkeypatch, stop_at):
+    wh = W.new_warehouse(spark, "test-stop")
+    time = dt.datetime(2026, 7, 6, 10)
+    tables = {"news_sources": [("AAA", "A")], "entity_types": [("PER", "P")], "synonym_rules": [("ALIAS", "NAME", time)], "exclusion_rules": []}
+    for name, rows in tables.items():
+        spark.createDataFrame(rows, SCHEMAS[name]).write.parquet(table_path(wh.root, name))
+    # The alias comes one window before the name it stands for, so it makes no link.
+    staged = [(time, "AAA", "u1", "Alias", "PER", time, 1, "b-1"), (time, "AAA", "u2", "Name", "PER", time, 2, "b-2"),
+              (time, "AAA", "u3", "Name", "PER", time, 9, "b-9")]
+    wh.replace_batch("stg_news", "b", spark.createDataFrame(staged, W.STAGING_SCHEMA))
+    append = W.Warehouse.append
+
+    def stop(self, name, *args, **kwargs):
+        if name == stop_at:
+            raise KeyboardInterrupt
+        append(self, name, *args, **kwargs)
+
+    monkeypatch.setattr(W.Warehouse, "append", stop)
+    with pytest.raises(KeyboardInterrupt):
+        W.load_staging(wh, before=9)
+    monkeypatch.setattr(W.Warehouse, "append", append)
+    W.load_staging(wh, before=9)
+    assert [wh.core(t).count() for t in ("entity", "news", "news_x_entity")] == [1, 2, 1]
+    assert [r.batch_id for r in wh.staging().collect()] == ["b-9"]
