@@ -1,6 +1,7 @@
 """Score the toxicity of documents with a chain of linear models.
 
-Each category has a logistic model over word counts.  Models stand in a chain: a
+Each category has a logistic model over the counts of words and of their first
+letters, by which inflected forms of a word are known.  Models stand in a chain: a
 later one also sees the probabilities that the earlier ones give.  In training
 these come from models that did not see the document, so that a later model
 learns how far to trust them.
@@ -20,6 +21,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WORD = re.compile(r"[^\W\d_]+")
+#: Longer words also count by so many first letters.
+STEM_LETTERS = 4
 FOLDS = 4
 #: Words in a model, least documents with a word, and the weight of the penalty on large coefficients.
 MODEL_WORDS, WORD_DOCUMENTS, PENALTY = 400, 3, 1.0
@@ -28,7 +31,13 @@ SEVERE_WORDS = 3
 
 
 def word_counts(text: str) -> Counter:
-    return Counter(WORD.findall(text.lower()))
+    """How often each word occurs, and each beginning of longer words, written with a hyphen."""
+    words = Counter(WORD.findall(text.lower()))
+    counts = Counter(words)
+    for word, count in words.items():
+        if len(word) > STEM_LETTERS:
+            counts[word[:STEM_LETTERS] + "-"] += count
+    return counts
 
 
 class Counts:
