@@ -25,7 +25,8 @@ class SnapshotBatch:
 
     ``extractor`` maps the kept items ``(file_name, item_pos, text)`` to
     ``(file_name, item_pos, entity_nm, entity_type, mentions)``; the default
-    is the dictionary matcher over ``name_forms``.
+    is the dictionary matcher over ``name_forms``.  Rows with a further column
+    ``error`` that is not null stand for items that the extractor failed on.
     """
 
     def __init__(self, snapshots: DataFrame, news_sources: DataFrame, name_forms: DataFrame | None = None,
@@ -85,12 +86,27 @@ class SnapshotBatch:
     def normalized(self) -> DataFrame:
         return extract.normalized_entities(self.spans, self.name_forms)
 
+    @cached_property
+    def extracted(self) -> DataFrame:
+        """What the caller's extractor returns, checkpointed so that it runs once for names and errors."""
+        rows = self.extractor(self.texts)
+        return rows.checkpoint() if "error" in rows.columns else rows.withColumn("error", F.lit(None).cast("string"))
+
     @cached_property
     def entities(self) -> DataFrame:
         if self.extractor is not None:
-            return self.extractor(self.texts)
+            return self.extracted.where(F.col("error").isNull()).drop("error")
         return extract.item_entities(self.normalized)
 
+    @cached_property
+    def failed(self) -> DataFrame:
+        """Valid items that the extractor failed on, in the columns of ``rejected``."""
+        if self.extractor is None:
+            return self.rejected.limit(0)
+        errors = self.extracted.where(F.col("error").isNotNull()).select("file_name", "item_pos", "error")
+        return (self.valid.join(errors, ["file_name", "item_pos"])
+                .select("file_name", "item_pos", "guid", F.concat(F.lit("extractor: "), "error").alias("reason")))
+
     @cached_property
     def staged(self) -> DataFrame:
         """One row per kept item occurrence and distinct typed name."""

@@ -390,7 +390,7 @@ def approx_top_entities(spark: SparkSession, folder: str, share: float = 0.01) -
     facts = marts.mention_facts(t.news, t.news_x_entity, t.entity)
     per = facts.groupBy("news_src_id", "entity_id").agg(F.count(F.lit(1)).alias("est_qnt"))
     totals = per.groupBy("news_src_id").agg(F.sum("est_qnt").alias("total"))
-    return (per.join(F.broadcast(totals), "news_src_id")
+    return (per.join(totals, "news_src_id")
             .where(F.col("est_qnt") >= F.lit(share) * F.col("total"))
             .select("news_src_id", "entity_id", F.col("est_qnt").cast("bigint")))
 

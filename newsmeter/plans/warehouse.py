@@ -210,7 +210,7 @@ def stage_snapshots(wh: Warehouse, snapshots: DataFrame, batch_id: str, extracto
     kept = (batch.quarantined.join(known, ["file_name", "reason"], "left_anti")
             .join(pending.select("file_name", "body"), "file_name"))
     wh.replace_batch("quarantined_snapshots", batch_id, wh._stable(kept.select("file_name", "reason", "body", tag)))
-    wh.replace_batch("rejected_items", batch_id, batch.rejected.select("*", tag))
+    wh.replace_batch("rejected_items", batch_id, batch.rejected.unionByName(batch.failed).select("*", tag))
     win = (window_index(F.unix_seconds(F.col("poll_time"))) if windowed else F.lit(None).cast("bigint"))
     # Each window is a batch of its own, so that it can wait until it is over.
     staged_tag = F.concat_ws("-", F.lit(batch_id), win.cast("string")).alias("batch_id")
