@@ -11,8 +11,8 @@ DataFrame, which is written as Parquet and read again as the next one's ``docs``
    order of the mix.
 
 The first four return the columns they get.  Stages work on empty tables, null
-texts, further columns and repeated rows; a document without an id is never
-dropped as a duplicate or as contaminated.
+texts, further columns, documents without an id and repeated rows, of which the
+second stage keeps one.
 """
 
 from __future__ import annotations
@@ -33,22 +33,14 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     return toxicity.without_toxic(docs, toxicity.train_on_documents(docs, labels))
 
 
-def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """Rows of ``docs`` whose doc_id is not in ``dropped``."""
-    dropped = dropped.select(F.col("doc_id").alias("_dropped")).distinct()
-    return docs.join(dropped, docs["doc_id"] == dropped["_dropped"], "left_anti")
-
-
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each near-duplicate group; rows that repeat a kept doc_id stay."""
-    groups = near_duplicates.near_duplicates(docs, words_per_shingle=3, max_bits=3)
-    return _without(docs, groups.where("doc_id != component_id"))
+    """One document of each near-duplicate group."""
+    return near_duplicates.one_of_each_group(docs, words_per_shingle=3, max_bits=3)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without a passage of the folder's benchmark."""
-    benchmark = spark.read.parquet(f"{folder}/benchmark.parquet")
-    return _without(docs, decontaminate.benchmark_hits(docs, benchmark).where("contaminated"))
+    return decontaminate.without_passages(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

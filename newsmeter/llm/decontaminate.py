@@ -102,17 +102,8 @@ def _search(docs: DataFrame, items: list[tuple], window: int) -> DataFrame:
     return docs.mapInArrow(search, docs.schema)
 
 
-def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
-    """One row per document row: doc_id, n_words, n_hit, n_items, items and contaminated.
-
-    Words are runs of letters and digits, A-Z lower-cased.  A pattern is any
-    ``window`` consecutive words of a benchmark item, or all words of a shorter one.
-    A document word inside any occurrence of a pattern is hit; ``items`` lists the
-    items that occur, sorted as strings.
-
-    Null texts have no words; items without words or without an id never occur.
-    Rows repeating an item_id are one item.  Repeated document rows stay repeated.
-    Empty tables work on either side; other columns are ignored.
+def _hits(docs: DataFrame, benchmark: DataFrame, window: int, keep: list[str]) -> DataFrame:
+    """``kept``, a struct with the columns ``keep``, n_words, ``starts`` and ``ends`` of hit words, and items of every row.
 
     The benchmark is searched in passes of at most ``PASS_BYTES``, or one item if
     that is longer, each pass adding to what the earlier ones found.
@@ -120,12 +111,34 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> D
     items = benchmark.select(F.col("item_id").cast("string").alias("item"), F.col("text").cast("binary").alias("text")).dropna()
     sizes = items.select(F.sum(F.length("text"))).first()[0] or 0
     passes = 1 + sizes * 2 // PASS_BYTES
-    found = docs.select("doc_id", F.col("text").cast("binary").alias("text"), F.lit(0).cast("long").alias("n_words"),
+    found = docs.select(F.struct(*[docs[name] for name in keep]).alias("kept"), F.col("text").cast("binary").alias("text"),
+                        F.lit(0).cast("long").alias("n_words"),
                         *[F.array().cast(kind).alias(name) for name, kind in
                           (("starts", "array<long>"), ("ends", "array<long>"), ("items", "array<string>"))])
     for i in range(passes):
         part = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(passes)) == i)
         found = _search(found, [tuple(r) for r in part.collect()], window)
+    return found
+
+
+def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
+    """One row per document row: doc_id, n_words, n_hit, n_items, items and contaminated.
+
+    Words are runs of letters and digits, A-Z lower-cased.  A pattern is any
+    ``window`` consecutive words of a benchmark item, or all words of a shorter one.
+    A document word inside any occurrence of a pattern is hit; ``items`` lists the
+    items that occur, sorted as strings.
+
+    Null texts have no words; items without words or without an id never occur.
+    Rows repeating an item_id are one item.  Repeated document rows stay repeated.
+    Empty tables work on either side; other columns are ignored.
+    """
     n_hit = F.aggregate(F.zip_with("ends", "starts", lambda end, start: end - start), F.lit(0).cast("long"), lambda a, b: a + b)
-    return found.select("doc_id", "n_words", n_hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"), "items",
-                        (F.size("items") > 0).alias("contaminated"))
+    return _hits(docs, benchmark, window, ["doc_id"]).select(
+        "kept.doc_id", "n_words", n_hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"), "items",
+        (F.size("items") > 0).alias("contaminated"))
+
+
+def without_passages(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
+    """The rows of ``docs``, with all their columns, that ``benchmark_hits`` would not call contaminated."""
+    return _hits(docs, benchmark, window, docs.columns).where(F.size("items") == 0).select("kept.*")

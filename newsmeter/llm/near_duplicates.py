@@ -28,23 +28,23 @@ FRONTIER = 500_000
 SPACE = " \t\n\x0b\f\r"
 
 
-def shingle_fingerprints(docs: DataFrame, words_per_shingle: int = 3) -> DataFrame:
-    """doc_id and ``simhash`` of every row, from hashes of its word shingles.
+def shingle_fingerprints(docs: DataFrame, words_per_shingle: int = 3, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """The columns ``keep`` and ``simhash`` of every row, from hashes of its word shingles.
 
     A-Z are lower-cased and words end at ASCII white space.  Shingles count as
     often as they occur; fewer words make one shingle.  Without words, or with a
     null text, the fingerprint is 0.
     """
     lowered = F.translate(F.coalesce("text", F.lit("")), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-    rows = docs.select("doc_id", F.monotonically_increasing_id().alias("_row"),
+    rows = docs.select(*keep, F.monotonically_increasing_id().alias("_row"),
                        F.split(F.btrim(lowered, F.lit(SPACE)), r"[\x20\x09-\x0D]+").alias("_words"))
     count = F.greatest(F.size("_words") - words_per_shingle + 1, F.lit(1))
     columns = [F.slice("_words", i + 1, count) for i in range(words_per_shingle)]
     names = [f"_word{i}" for i in range(words_per_shingle)]
-    shingles = rows.select("doc_id", "_row", F.inline(F.arrays_zip(*columns)).alias(*names))
-    votes = shingles.select("doc_id", "_row", F.xxhash64(F.concat_ws(" ", *names)).alias("hash"),
+    shingles = rows.select(*keep, "_row", F.inline(F.arrays_zip(*columns)).alias(*names))
+    votes = shingles.select(*keep, "_row", F.xxhash64(F.concat_ws(" ", *names)).alias("hash"),
                             (F.col("_word0") != "").cast("long").alias("weight"))
-    return voted_bits(votes, ["doc_id", "_row"]).drop("_row")
+    return voted_bits(votes, [*keep, "_row"]).drop("_row")
 
 
 def subtrees(prints: DataFrame) -> list[tuple[int, int]]:
@@ -162,6 +162,17 @@ def connected_components(links: DataFrame) -> DataFrame:
     return links.select(F.col("a").alias("node"), F.col("b").alias("root"))
 
 
+def grouped(prints: DataFrame, max_bits: int = 3) -> DataFrame:
+    """``prints`` (doc_id and ``simhash``) with ``group``, a fingerprint that stands for each near-duplicate
+    group, and ``component_id``, the group's smallest doc_id."""
+    leaves = prints.groupBy("simhash").agg(F.min("doc_id").alias("_first")).checkpoint()
+    components = connected_components(close_links(leaves.select("simhash"), max_bits))
+    rooted = leaves.join(components.withColumnRenamed("node", "simhash"), "simhash", "left").withColumn(
+        "group", F.coalesce("root", "simhash"))
+    firsts = rooted.groupBy("group").agg(F.min("_first").alias("component_id"))
+    return prints.join(rooted.join(firsts, "group").select("simhash", "group", "component_id"), "simhash")
+
+
 def near_duplicates(docs: DataFrame, words_per_shingle: int = 3, max_bits: int = 3) -> DataFrame:
     """One row per document row: doc_id, fingerprint (16 hexadecimal digits) and component_id.
 
@@ -174,11 +185,22 @@ def near_duplicates(docs: DataFrame, words_per_shingle: int = 3, max_bits: int =
     empty result; other columns are ignored.
     """
     checkpoint_root(docs.sparkSession)
-    prints = shingle_fingerprints(docs, words_per_shingle).checkpoint()
-    leaves = prints.groupBy("simhash").agg(F.min("doc_id").alias("_first")).checkpoint()
-    components = connected_components(close_links(leaves.select("simhash"), max_bits))
-    rooted = leaves.join(components.withColumnRenamed("node", "simhash"), "simhash", "left").withColumn(
-        "root", F.coalesce("root", "simhash"))
-    firsts = rooted.groupBy("root").agg(F.min("_first").alias("component_id"))
-    named = rooted.join(firsts, "root").select("simhash", "component_id")
-    return prints.join(named, "simhash").select("doc_id", as_hex(F.col("simhash")).alias("fingerprint"), "component_id")
+    found = grouped(shingle_fingerprints(docs, words_per_shingle).checkpoint(), max_bits)
+    return found.select("doc_id", as_hex(F.col("simhash")).alias("fingerprint"), "component_id")
+
+
+def one_of_each_group(docs: DataFrame, words_per_shingle: int = 3, max_bits: int = 3) -> DataFrame:
+    """One row of each near-duplicate group, with all its columns: the one with the smallest doc_id.
+
+    A row without a doc_id stays only if its group has no other.  Of rows that repeat
+    a doc_id, each group keeps one, so different texts under one id all stay.
+    """
+    checkpoint_root(docs.sparkSession)
+    # Null and 0 may share a key: rows with equal texts are in one group, which keeps one of them.
+    keys = {"_id": F.coalesce("doc_id", F.lit(0)), "_text": F.xxhash64("text")}
+    rows = docs.select(F.struct(*[docs[name] for name in docs.columns]).alias("_kept"), *[key.alias(name) for name, key in keys.items()])
+    prints = shingle_fingerprints(docs.select("doc_id", "text", keys["_text"].alias("_text")), words_per_shingle, ("doc_id", "_text"))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_text"))
+    kept = (grouped(prints.checkpoint(), max_bits).groupBy("group").agg(first.alias("_first"))
+            .select(F.coalesce("_first.doc_id", F.lit(0)).alias("_id"), "_first._text"))
+    return rows.dropDuplicates(list(keys)).join(kept, list(keys), "left_semi").select("_kept.*")

@@ -23,3 +23,17 @@ def test_stages_accept_an_empty_table(spark, data_dir):
     empty = spark.read.parquet(f"{folder}/documents.parquet").limit(0)
     for name, stage in corpus_pipeline.STAGES:
         assert stage(spark, empty, folder).count() == 0, name
+
+
+def test_rows_that_share_an_id_are_judged_by_their_own_texts(spark, tmp_path):
+    body = lambda i: " ".join(f"word{i}x{k}" for k in range(40))
+    leak = "this exact benchmark passage has more than ten words in it for sure"
+    spark.createDataFrame([(1, leak)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    rows = [(1, body(1), "a"), (1, body(1), "b"), (2, body(1), "c"), (2, body(2), "d"), (2, f"{body(3)} {leak}", "e"),
+            (None, body(2), "f"), (None, body(4), "g"), (None, body(4), "g"), (None, f"{body(5)} {leak}", "h"), (0, body(6), "i"), (3, None, "j")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, kept string")
+    unique = corpus_pipeline.drop_near_duplicates(spark, docs, str(tmp_path))
+    assert unique.columns == docs.columns
+    assert sorted(r.kept.replace("b", "a") for r in unique.collect()) == ["a", "d", "e", "g", "h", "i", "j"]
+    clean = corpus_pipeline.drop_contaminated(spark, docs, str(tmp_path))
+    assert sorted(r.kept for r in clean.collect()) == ["a", "b", "c", "d", "f", "g", "g", "i", "j"]
