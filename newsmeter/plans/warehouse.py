@@ -7,6 +7,8 @@ nothing is deleted:
 
 * ``news``, ``entity`` and ``news_x_entity`` are insert-only: reading gives
   seed rows plus appended rows, and a load appends only rows not yet there.
+  Articles and links are partitioned by the article's date, so that a recount of
+  a few days reads little else.
 * ``stg_news`` is appended in batches, each under its own ``batch_id``
   partition.  Clearing staging records the loaded batch ids in
   ``staging_consumed``; reading staging skips them.
@@ -32,7 +34,7 @@ import uuid
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -48,6 +50,7 @@ CORE = ("news", "entity", "news_x_entity")
 LEDGERS = {
     "planned_loads": "load_id string",
     "finished_loads": "load_id string",
+    "counted_loads": "load_id string, rules string, counted_at timestamp",
     "staging_consumed": "batch_id string, consumed_at timestamp",
     "consumed_snapshots": "file_name string, batch_id string, consumed_at timestamp",
     "quarantined_snapshots": "file_name string, reason string, body binary, batch_id string",
@@ -60,6 +63,8 @@ LEDGERS = {
 # What a load appends, in order, and the columns by which a row is known again.
 LOADED = {"quarantined_staging": ["batch_id"], "entity": ["entity_id"], "news": ["news_id"],
           "news_x_entity": ["news_id", "entity_id"], "staging_consumed": ["batch_id"]}
+# Articles and links lie in partitions of this column.
+DATED = {"news": "news_date", "news_x_entity": "news_date"}
 STAGING_SCHEMA = T.StructType(list(SCHEMAS["stg_news"].fields) + [
     T.StructField("win", T.LongType(), True), T.StructField("batch_id", T.StringType(), True)])
 SEED_BATCH = "seed"
@@ -86,6 +91,8 @@ class Warehouse:
             schema = STAGING_SCHEMA
         elif name in LEDGERS:
             schema = LEDGERS[name]
+        elif name == "news_x_entity":
+            schema = T.StructType([*SCHEMAS[name].fields, T.StructField("news_date", T.DateType(), True)])
         else:
             schema = SCHEMAS[name]
         return self.spark.read.schema(schema).parquet(path)
@@ -99,13 +106,20 @@ class Warehouse:
 
     def core(self, name: str) -> DataFrame:
         """An insert-only core table: seed rows plus appended rows."""
+        return self._core(name, F.lit(True))
+
+    def links_of_dates(self, start: dt.date, end: dt.date) -> DataFrame:
+        """Links of the articles dated in [start, end], and all seed links, which carry no date."""
+        return self._core("news_x_entity", F.col("news_date").between(F.lit(start), F.lit(end)))
+
+    def _core(self, name: str, appended: Column) -> DataFrame:
         cols = SCHEMAS[name].fieldNames()
         parts = []
         if self.seed:
             parts.append(read_table(self.spark, self.seed, name))
         own = self._own(name)
         if own is not None:
-            parts.append(own.select(*cols))
+            parts.append(own.where(appended).select(*cols))
         if not parts:
             return self.spark.createDataFrame([], SCHEMAS[name])
         out = parts[0]
@@ -152,6 +166,8 @@ class Warehouse:
         checkpointed first, so the write does not re-run a plan that reads
         the table being appended to."""
         rows = df if stable else self._stable(df)
+        if partition_by:
+            rows = rows.hint("rebalance", partition_by)
         w = rows.write.mode("append")
         if partition_by:
             w = w.partitionBy(partition_by)
@@ -251,7 +267,7 @@ def load_staging(wh: Warehouse, tz: str = "UTC", before: int | None = None) -> N
         "quarantined_staging": core.unknown_source_rows(stg, sources).drop("win"),
         "entity": ents.select("entity_id", "entity_name", stamp, "entity_type_id"),
         "news": arts.select("news_id", "news_date", stamp, "news_src_id", "news_external_uid"),
-        "news_x_entity": links.select("news_id", "entity_id", stamp),
+        "news_x_entity": links.select("news_id", "entity_id", stamp, "news_date"),
         "staging_consumed": stg.select("batch_id").distinct().select("batch_id", F.lit(_now()).cast("timestamp").alias("consumed_at")),
     }
     load = uuid.uuid4().hex
@@ -269,11 +285,11 @@ def finish_load(wh: Warehouse) -> None:
             own = wh._own(name)
             rows = wh.spark.read.parquet(f"{wh.root}/loads/{load}/{name}")
             if own is None:
-                wh.append(name, rows, stable=True)
+                wh.append(name, rows, DATED.get(name), stable=True)
             else:
                 present = own.select(*[F.col(k).alias(f"_{k}") for k in keys]).distinct()
                 same = reduce(and_, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys])
-                wh.append(name, rows.join(present, same, "left_anti"))
+                wh.append(name, rows.join(present, same, "left_anti"), DATED.get(name))
         wh.append("finished_loads", wh.spark.createDataFrame([(load,)], LEDGERS["finished_loads"]), stable=True)
 
 
@@ -286,7 +302,7 @@ def recount_daily(wh: Warehouse, start: dt.date, end: dt.date) -> None:
     """Replace the daily mart for [start, end] under today's rules."""
     if start > end:
         return
-    daily = marts.daily_mentions(wh.core("news"), wh.core("news_x_entity"), wh.core("entity"),
+    daily = marts.daily_mentions(wh.core("news"), wh.links_of_dates(start, end), wh.core("entity"),
                                  wh.lookup("synonym_rules"), wh.lookup("exclusion_rules"), start, end)
     wh.replace_dates("dm_mentions", "news_date", start, end, daily)
 
@@ -311,6 +327,36 @@ def backfill_marts(wh: Warehouse, start, end) -> tuple[dt.date, dt.date]:
     return s, stat_end
 
 
+def rules_in_effect(wh: Warehouse) -> str:
+    """A mark that changes when synonyms or exclusions concern other stored entities than before."""
+    entity = wh.core("entity")
+    moved = marts.synonym_id_map(wh.lookup("synonym_rules"), entity).select(F.xxhash64("alias_id", "canonical_id").alias("mark"))
+    dropped = marts.excluded_entity_ids(wh.lookup("exclusion_rules"), entity).select(F.xxhash64(F.lit("dropped"), "entity_id").alias("mark"))
+    return str(moved.unionAll(dropped).agg(F.sum(F.col("mark").cast("decimal(38,0)"))).first()[0])
+
+
+def recount_changed(wh: Warehouse) -> tuple[dt.date, dt.date] | None:
+    """Bring both marts up to date with the loads since the last call; returns the dates counted again.
+
+    These are the dates from the first to the last new link, or all dates when the
+    rules take effect on other entities than before.  Loads are ticked off last, so
+    the next call makes up for one that was stopped.
+    """
+    rules, counted = rules_in_effect(wh), wh.ledger("counted_loads")
+    loads = [r[0] for r in wh.ledger("finished_loads").join(counted, "load_id", "left_anti").distinct().collect()]
+    start, end = article_dates(wh)
+    if counted.agg(F.max_by("rules", "counted_at")).first()[0] == rules:
+        if not loads:
+            return None
+        links = wh.spark.read.parquet(*[f"{wh.root}/loads/{load}/news_x_entity" for load in loads])
+        start, end = links.agg(F.min("news_date"), F.max("news_date")).first()
+    if start is not None:
+        backfill_marts(wh, start, end)
+    ticks = [(load, rules, _now()) for load in loads or [None]]
+    wh.append("counted_loads", wh.spark.createDataFrame(ticks, LEDGERS["counted_loads"]), stable=True)
+    return (start, end) if start is not None else None
+
+
 def lookback_refresh(wh: Warehouse, today, days: int = LOOKBACK_DAYS) -> tuple[dt.date, dt.date]:
     """The scheduled recount: both marts for [today - days, today] only."""
     end = marts.as_date(today)

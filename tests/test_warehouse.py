@@ -71,3 +71,41 @@ def test_a_stopped_load_ends_like_an_uninterrupted_one(spark, monkeypatch, stop_
     W.load_staging(wh, before=9)
     assert [wh.core(t).count() for t in ("entity", "news", "news_x_entity")] == [1, 2, 1]
     assert [r.batch_id for r in wh.staging().collect()] == ["b-9"]
+
+
+def test_recounting_changed_dates_equals_a_full_recount(spark, capsys):
+    wh = W.new_warehouse(spark, "test-changed")
+    day = lambda n: dt.datetime(2026, 7, n, 10)
+    rules = {"news_sources": [("AAA", "A")], "entity_types": [("PER", "P")], "synonym_rules": [], "exclusion_rules": []}
+    for name, rows in rules.items():
+        spark.createDataFrame(rows, SCHEMAS[name]).write.parquet(table_path(wh.root, name))
+
+    def load(batch, *names):
+        staged = [(day(n), "AAA", f"{batch}{name}{n}", name, "PER", day(n), 1, batch) for n, name in names]
+        wh.replace_batch("stg_news", batch, spark.createDataFrame(staged, W.STAGING_SCHEMA))
+        W.load_staging(wh)
+
+    def marts():
+        return [sorted(tuple(r) for r in wh.mart(t).drop("load_time").collect()) for t in ("dm_mentions", "dm_mentions_stat")]
+
+    def recounted():
+        dates = W.recount_changed(wh)
+        changed = marts()
+        W.backfill_marts(wh, *W.article_dates(wh))
+        assert changed == marts() and changed[0]
+        return dates and tuple(d.day for d in dates)
+
+    load("a", (1, "Old"), (2, "Old"), (9, "Other"))
+    assert recounted() == (1, 9)
+    # A synonym takes effect once both of its names are stored, and then moves older counts.
+    spark.createDataFrame([("OLD", "NEW", day(3))], SCHEMAS["synonym_rules"]).write.mode("append").parquet(table_path(wh.root, "synonym_rules"))
+    load("b", (5, "Other"))
+    assert recounted() == (5, 5)
+    load("c", (8, "New"))
+    assert recounted() == (1, 9)
+    load("d", (4, "New"), (6, "Other"))
+    assert recounted() == (4, 6)
+    assert recounted() is None
+
+    wh.links_of_dates(day(4).date(), day(6).date()).explain()
+    assert "PartitionFilters: [isnotnull(news_date" in capsys.readouterr().out
