@@ -76,6 +76,18 @@ def emails(text: str) -> Iterator[tuple[int, int]]:
         at = text.find("@", free)
 
 
+def accounts(text: str) -> Iterator[tuple[int, int]]:
+    """Bank accounts from left to right; what follows a confirmed account, or a wrong start, is searched too."""
+    m = IBAN.search(text)
+    while m:
+        account = m[0]
+        while account and not mod97(account):  # capital letters that follow may be another word
+            account = account.rpartition(" ")[0]
+        if account:
+            yield m.start(), m.start() + len(account)
+        m = IBAN.search(text, m.start() + (len(account) or 1))
+
+
 def _proposed(text: str) -> Iterator[tuple[str, int, int]]:
     """Spans whose form and validator agree, by kind."""
     yield from (("email", *span) for span in emails(text))
@@ -88,12 +100,7 @@ def _proposed(text: str) -> Iterator[tuple[str, int, int]]:
     for m in PHONE.finditer(text):
         if 10 <= len(_digits(m[0])) <= 15:
             yield "phone", *m.span()
-    for m in IBAN.finditer(text):
-        account = m[0]
-        while account and not mod97(account):  # capital letters that follow may be another word
-            account = account.rpartition(" ")[0]
-        if account:
-            yield "iban", m.start(), m.start() + len(account)
+    yield from (("iban", *span) for span in accounts(text))
     yield from (("national_id", *m.span()) for m in NATIONAL_ID.finditer(text))
     yield from (("local_phone", *m.span()) for m in LOCAL_PHONE.finditer(text))
 
