@@ -2,8 +2,9 @@
 
 The words of a text vote on the 64 bits of its fingerprint with their hashes.
 Longer words are rarer and say more about a text, so a word's weight grows with
-the square of its length.  Texts that share most of their words get fingerprints
-that differ in few bits.
+the square of its length.  Long runs without white space, such as Chinese or
+Japanese sentences, vote with every three letters in a row instead.  Texts that
+share most of their words get fingerprints that differ in few bits.
 
 Votes are counted in whole-stage generated code: each of 32 sums holds the
 counters of two bits, and words never leave the task that reads their text.
@@ -23,12 +24,23 @@ from newsmeter.session import checkpoint_root
 BITS = 64
 #: Ranges of doc_id that are ordered in parallel.
 RANGES = 256
+#: Letters of the longest word that is one term; from here on, its weight would no longer grow.
+LONGEST_WORD = 16
+SPACE, LETTER = r"[\h\v]", r"[^\h\v]"
+#: Each letter of a longer run that two more follow; the last match takes those two along.
+LONG_RUN = (rf"(?:(?<!{LETTER})(?={LETTER}{{{LONGEST_WORD + 1}}})|\G(?!\A))"
+            rf"({LETTER})(?=({LETTER}{{2}}))(?:{LETTER}{{2}}(?!{LETTER}))?")
 
 
 def word_weight(word: Column) -> Column:
     """0 for an empty word, 1 to 16 for words of up to 16 letters and more."""
-    letters = F.least(F.length(word), F.lit(16))
-    return F.ceil(letters * letters / 16)
+    letters = F.least(F.length(word), F.lit(LONGEST_WORD))
+    return F.ceil(letters * letters / LONGEST_WORD)
+
+
+def terms(text: Column) -> Column:
+    """The words of a text, and every three letters in a row of words of more than 16 letters."""
+    return F.split(F.regexp_replace(text, LONG_RUN, "$1$2 "), f"{SPACE}+")
 
 
 def voted_bits(votes: DataFrame, keys: list[str]) -> DataFrame:
@@ -51,9 +63,9 @@ def voted_bits(votes: DataFrame, keys: list[str]) -> DataFrame:
 def fingerprints(texts: DataFrame, keys: list[str]) -> DataFrame:
     """Columns ``keys``, which tell the rows apart, and the ``simhash`` of the column ``text``.
 
-    A null or blank text has fingerprint 0.
+    Words end at any white space.  A null or blank text has fingerprint 0.
     """
-    words = texts.select(*keys, F.explode(F.split(F.coalesce("text", F.lit("")), " ")).alias("_word"))
+    words = texts.select(*keys, F.explode(terms(F.coalesce("text", F.lit("")))).alias("_word"))
     return voted_bits(words.select(*keys, F.xxhash64("_word").alias("hash"), word_weight(F.col("_word")).alias("weight")), keys)
 
 
