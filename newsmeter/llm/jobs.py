@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsmeter.llm import (boilerplate, decontaminate, fingerprint, language, mixing, near_duplicates, personal_data, sharding,
-                           toxicity, urlfilter)
+from newsmeter.llm import (boilerplate, centroids, decontaminate, fingerprint, language, mixing, near_duplicates, personal_data, sharding,
+                           token_counts, toxicity, urlfilter)
 from newsmeter.session import configure
 
 URL_RULES = [("org", "/", "allow"), ("example.org", "/es/", "block"), ("example.org", "/en/1", "block"),
              ("com", "/fr/", "allow"), ("com", "/de/", "block")]
 #: Kinds of personal data whose spans are also reported on their own.
 BASE_KINDS = ("email", "ip", "card", "phone")
+#: Tokens that fit the context of the model to be trained.
+CONTEXT_TOKENS = 4096
 
 
 def _read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -83,3 +87,16 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity probabilities of every document, from models trained on the labelled ones."""
     docs = _read(spark, folder, "documents")
     return toxicity.score_documents(docs, toxicity.train_on_documents(docs, _read(spark, folder, "labels")))
+
+
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Cluster of every usable embedding, with the inertia and a digest of its centroid."""
+    found = centroids.cluster_embeddings(_read(spark, folder, "embeddings"), clusters=40, rounds=5)
+    return found.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", F.sha2("centroid", 256).alias("centroid_sha256"))
+
+
+def document_tokens(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Tokens of every document; ``tokenizers`` is the folder of the vocabulary, by default what TOKENIZER_DIR names."""
+    model = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    counted = token_counts.count_tokens(_read(spark, folder, "documents"), model)
+    return counted.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)

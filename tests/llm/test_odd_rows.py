@@ -1,10 +1,12 @@
 """Every operator gives a defined result for empty tables, nulls, repeated rows and clashing columns."""
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
-from newsmeter.llm import (boilerplate, decontaminate, fingerprint, language, mixing, near_duplicates, personal_data, sharding,
-                           toxicity, urlfilter)
+from newsmeter.llm import (boilerplate, centroids, decontaminate, fingerprint, language, mixing, near_duplicates, personal_data, repetition,
+                           sharding, token_counts, toxicity, urlfilter)
 
 SCHEMA = "doc_id long, text string, lang string, source string, size long, step string, fingerprint int, line string"
 LONG = "a rather long text of many words " * 4000
@@ -34,6 +36,8 @@ OPERATORS = {
     "mixed rows": mixing.mix,
     "sharding": lambda docs: sharding.assign_shards(docs, shards=4, keep=tuple(docs.columns)),
     "toxicity": _toxicity,
+    "token_counts": lambda docs: token_counts.count_tokens(docs, os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")),
+    "repetition": repetition.collapse_repetition,
 }
 
 
@@ -57,3 +61,14 @@ def test_url_rules_on_odd_pages(spark):
     assert got == sorted(map(str, [(1, "", "", None, "allow")] * 2 + [(2, "", "", None, "allow"), (None, "a.org", "/x", "org/", "block")]))
     assert urlfilter.judge_urls(pages.limit(0), rules).collect() == []
     assert {r.verdict for r in urlfilter.judge_urls(pages, rules.limit(0)).collect()} == {"allow"}
+
+
+def test_clusters_of_odd_embeddings(spark):
+    inf, nan = float("inf"), float("nan")
+    usable = [(7, [1.0, 2.0]), (7, [1.0, 2.0]), (8, [-3.5, 1e30]), (None, [0.0, 0.0])]
+    others = [(1, None), (2, []), (3, [1.0]), (4, [1.0, None]), (5, [nan, 1.0]), (6, [1.0, -inf])]
+    rows = spark.createDataFrame([(i, v, "x") for i, v in usable + others], "vec_id long, embedding array<float>, cluster string")
+    found = centroids.cluster_embeddings(rows, clusters=40, components=2)
+    assert sorted(str(r.vec_id) for r in found.collect()) == ["7", "7", "8", "None"]
+    assert found.columns == ["vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid"]
+    assert centroids.cluster_embeddings(rows.where("vec_id < 7"), components=2).collect() == []
