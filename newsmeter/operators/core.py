@@ -16,6 +16,24 @@ from newsmeter.functions.names import (
 )
 
 
+#: A batch of at most this many staged rows is sent to every executor; of a larger one, the stored tables are shuffled.
+FEW_ROWS = 100_000
+
+
+def is_few(batch: DataFrame) -> bool:
+    """Whether a staged batch is small enough to leave the stored tables where they are."""
+    return batch.count() <= FEW_ROWS
+
+
+def of_batch(stored: DataFrame, keys: DataFrame, few: bool) -> DataFrame:
+    """The rows of a stored table that a join with ``keys`` can need.
+
+    With ``few`` keys they go to every executor and pick out those rows, so that the join
+    that follows moves no others.  Without, this is the whole table.
+    """
+    return stored.join(F.broadcast(keys.distinct()), keys.columns, "left_semi") if few else stored
+
+
 def typed_exclusion_keys(exclusion_rules: DataFrame) -> DataFrame:
     """(name, type) pairs that the load drops; an untyped rule matches nothing."""
     return (exclusion_rules.where(F.col("entity_type_id").isNotNull())
@@ -78,10 +96,11 @@ def entity_candidates(stg_news: DataFrame, entity_types: DataFrame,
 
 
 def load_entities(stg_news: DataFrame, entity: DataFrame, entity_types: DataFrame,
-                  exclusion_rules: DataFrame, synonym_rules: DataFrame) -> DataFrame:
+                  exclusion_rules: DataFrame, synonym_rules: DataFrame, few: bool = False) -> DataFrame:
     """New entities of the batch: candidates with no entity of equal name and type."""
     cand = entity_candidates(stg_news, entity_types, exclusion_rules, synonym_rules)
-    known = entity.select(fold("entity_name").alias("entity_name"), "entity_type_id")
+    known = of_batch(entity.select(fold("entity_name").alias("entity_name"), "entity_type_id"),
+                     cand.select("entity_name", "entity_type_id"), few)
     new = cand.join(known, ["entity_name", "entity_type_id"], "left_anti")
     return new.select(entity_key_id(F.col("entity_name"), F.col("entity_type_id")).alias("entity_id"),
                       "entity_name", "entity_type_id")
@@ -102,7 +121,7 @@ def unknown_source_rows(stg_news: DataFrame, news_sources: DataFrame) -> DataFra
 
 
 def load_news(stg_news: DataFrame, news: DataFrame, news_sources: DataFrame,
-              tz: str = "UTC") -> DataFrame:
+              tz: str = "UTC", few: bool = False) -> DataFrame:
     """New articles of the batch: uids never stored before, on any date or source.
 
     One uid with two dates or sources in the batch gives two articles.  A NULL
@@ -110,7 +129,8 @@ def load_news(stg_news: DataFrame, news: DataFrame, news_sources: DataFrame,
     """
     cand = article_candidates(stg_news, tz)
     cand = cand.join(news_sources.select("news_src_id").distinct(), "news_src_id", "left_semi")
-    stored = news.select(F.col("news_external_uid").alias("_uid")).where(F.col("_uid").isNotNull()).distinct()
+    stored = of_batch(news.select(F.col("news_external_uid").alias("_uid")).where(F.col("_uid").isNotNull()),
+                      cand.select(F.col("news_external_uid").alias("_uid")), few).distinct()
     cand = cand.join(stored, cand.news_external_uid == stored._uid, "left_anti")
     return cand.select(article_key_id(F.col("news_date"), F.col("news_src_id"),
                                       F.col("news_external_uid")).alias("news_id"),
@@ -132,25 +152,26 @@ def resolved_mentions(stg_news: DataFrame, synonym_rules: DataFrame,
 
 
 def candidate_links(stg_news: DataFrame, news: DataFrame, entity: DataFrame,
-                    synonym_rules: DataFrame, exclusion_rules: DataFrame) -> DataFrame:
+                    synonym_rules: DataFrame, exclusion_rules: DataFrame, few: bool = False) -> DataFrame:
     """Every (news_id, entity_id) the batch names, with the staged name kept."""
     res = resolved_mentions(stg_news, synonym_rules, exclusion_rules)
     uid_ids = (news.where(F.col("news_external_uid").isNotNull())
                .select(F.col("news_external_uid").alias("news_uid"), "news_id"))
     ents = entity.select(F.col("entity_name").alias("resolved_name"),
                          F.col("entity_type_id").alias("entity_type"), "entity_id")
-    return (res.join(uid_ids, "news_uid")
-            .join(ents, ["resolved_name", "entity_type"]))
+    return (res.join(of_batch(uid_ids, res.select("news_uid"), few), "news_uid")
+            .join(of_batch(ents, res.select("resolved_name", "entity_type"), few), ["resolved_name", "entity_type"]))
 
 
 def link_mentions(stg_news: DataFrame, news: DataFrame, entity: DataFrame,
                   news_x_entity: DataFrame, synonym_rules: DataFrame,
-                  exclusion_rules: DataFrame) -> DataFrame:
+                  exclusion_rules: DataFrame, few: bool = False) -> DataFrame:
     """New (news_id, entity_id) links of the batch, against tables that already
     hold the batch's articles and entities."""
-    links = (candidate_links(stg_news, news, entity, synonym_rules, exclusion_rules)
+    links = (candidate_links(stg_news, news, entity, synonym_rules, exclusion_rules, few)
              .select("news_id", "entity_id").distinct())
-    return links.join(news_x_entity.select("news_id", "entity_id"), ["news_id", "entity_id"], "left_anti")
+    stored = of_batch(news_x_entity.select("news_id", "entity_id"), links.select("news_id"), few)
+    return links.join(stored, ["news_id", "entity_id"], "left_anti")
 
 
 def entity_keys(stg_news: DataFrame) -> DataFrame:

@@ -167,23 +167,24 @@ def rule_change_impact(spark: SparkSession, folder: str) -> DataFrame:
 
 def load_entities(spark: SparkSession, folder: str) -> DataFrame:
     t = _tables(spark, folder)
-    return core.load_entities(t.stg_news, t.entity, t.entity_types, t.exclusion_rules, t.synonym_rules)
+    return core.load_entities(t.stg_news, t.entity, t.entity_types, t.exclusion_rules, t.synonym_rules, core.is_few(t.stg_news))
 
 
 def load_news(spark: SparkSession, folder: str, tz: str = "UTC") -> DataFrame:
     t = _tables(spark, folder)
-    return core.load_news(t.stg_news, t.news, t.news_sources, tz)
+    return core.load_news(t.stg_news, t.news, t.news_sources, tz, core.is_few(t.stg_news))
 
 
 def link_mentions(spark: SparkSession, folder: str) -> DataFrame:
     """New links of the staged batch, against the core extended by the batch's
     new articles and entities (as a load would leave it)."""
     t = _tables(spark, folder)
-    new_e = core.load_entities(t.stg_news, t.entity, t.entity_types, t.exclusion_rules, t.synonym_rules)
-    new_n = core.load_news(t.stg_news, t.news, t.news_sources)
+    few = core.is_few(t.stg_news)
+    new_e = core.load_entities(t.stg_news, t.entity, t.entity_types, t.exclusion_rules, t.synonym_rules, few)
+    new_n = core.load_news(t.stg_news, t.news, t.news_sources, few=few)
     entity = t.entity.select("entity_id", "entity_name", "entity_type_id").unionByName(new_e)
     news = t.news.select("news_id", "news_date", "news_src_id", "news_external_uid").unionByName(new_n)
-    return core.link_mentions(t.stg_news, news, entity, t.news_x_entity, t.synonym_rules, t.exclusion_rules)
+    return core.link_mentions(t.stg_news, news, entity, t.news_x_entity, t.synonym_rules, t.exclusion_rules, few)
 
 
 def latest_staging(spark: SparkSession, folder: str) -> DataFrame:
@@ -421,12 +422,13 @@ def load_batch(stg_news: DataFrame, news: DataFrame, entity: DataFrame, news_x_e
     Entities and articles come first; links are made against the tables
     extended by them.  Only ids and natural keys are carried.
     """
-    new_e = core.load_entities(stg_news, entity, entity_types, exclusion_rules, synonym_rules)
-    new_n = core.load_news(stg_news, news, news_sources, tz)
+    few = core.is_few(stg_news)
+    new_e = core.load_entities(stg_news, entity, entity_types, exclusion_rules, synonym_rules, few)
+    new_n = core.load_news(stg_news, news, news_sources, tz, few)
     ent = entity.select("entity_id", "entity_name", "entity_type_id").unionByName(new_e)
     art = news.select("news_id", "news_date", "news_src_id", "news_external_uid").unionByName(new_n)
     links = news_x_entity.select("news_id", "entity_id")
-    new_l = core.link_mentions(stg_news, art, ent, links, synonym_rules, exclusion_rules)
+    new_l = core.link_mentions(stg_news, art, ent, links, synonym_rules, exclusion_rules, few)
     return art, ent, links.unionByName(new_l)
 
 
@@ -474,6 +476,13 @@ def refresh(spark: SparkSession, folder: str) -> DataFrame:
     return W.daily_with_names(wh)
 
 
+def reextract_articles(spark: SparkSession, folder: str) -> DataFrame:
+    """Extract all snapshots again and correct the links of their articles, in a
+    new warehouse over ``folder``; returns the links that changed."""
+    from newsmeter.plans import warehouse as W
+    return W.reextract_articles(W.new_warehouse(spark, "reextract", seed=folder), Tables(spark, folder).rss_snapshots)
+
+
 def backfill_marts(spark: SparkSession, folder: str, start=None, end=None) -> DataFrame:
     """Backfill both marts over ``[start, end]`` (default every article date)
     in a new warehouse over ``folder``; returns the re-ranked rows."""
@@ -503,3 +512,30 @@ def model_entities(spark: SparkSession, folder: str, tagger_factory=None) -> Dat
     from newsmeter.operators import model
     factory = tagger_factory or model.CapitalisedSpanTagger
     return model.model_entities(snapshot_batch(spark, folder).texts, factory)
+
+
+# ---------------------------------------------------------------- relations between entities
+
+def _article_entities(t: Tables) -> DataFrame:
+    from newsmeter.operators import relations
+    return relations.article_entities(t.news, t.news_x_entity, t.entity, t.synonym_rules, t.exclusion_rules)
+
+
+def entity_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Entities named together in the same articles, for a relation graph."""
+    from newsmeter.operators import relations
+    return relations.entity_pairs(_article_entities(_tables(spark, folder)))
+
+
+def entity_first_seen(spark: SparkSession, folder: str) -> DataFrame:
+    """First article date and source of every entity."""
+    from newsmeter.operators import relations
+    t = _tables(spark, folder)
+    return relations.entity_first_seen(relations.first_sightings(_article_entities(t)), t.entity)
+
+
+def synonym_candidates(spark: SparkSession, folder: str) -> DataFrame:
+    """Names that may stand for one entity, to suggest synonym rules."""
+    from newsmeter.operators import relations
+    t = _tables(spark, folder)
+    return relations.synonym_candidates(t.entity, t.news_x_entity, t.synonym_rules)

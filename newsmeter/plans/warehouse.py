@@ -7,6 +7,8 @@ nothing is deleted:
 
 * ``news``, ``entity`` and ``news_x_entity`` are insert-only: reading gives
   seed rows plus appended rows, and a load appends only rows not yet there.
+  Links that a later extraction no longer finds are listed in ``withdrawn_links``
+  with the load time of the row that is withdrawn; reading leaves those rows out.
   Articles and links are partitioned by the article's date, so that a recount of
   a few days reads little else.
 * ``stg_news`` is appended in batches, each under its own ``batch_id``
@@ -21,10 +23,9 @@ nothing is deleted:
   are skipped by later runs; quarantined files, with their bytes, go to
   ``quarantined_snapshots``, rejected items to ``rejected_items``.
 
-Every step can be repeated after a crash: appends are guarded by anti joins
-on the natural keys, and overwrites replace whole partitions.  New rows are
-checkpointed to ``spark.checkpoint.dir`` before they are appended, so the
-append does not re-run a plan that reads the table it writes.
+Every step can be repeated after a crash: a load writes down what it will add
+before it appends anything, the next run appends what a stopped load left out,
+and overwrites replace whole partitions.
 """
 
 from __future__ import annotations
@@ -38,7 +39,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from newsmeter.operators import core, marts
+from newsmeter.operators import core, marts, relations
 from newsmeter.operators.staging import STAGED_COLUMNS, SnapshotBatch
 from newsmeter.plans import windowed
 from newsmeter.plans.windowed import window_index
@@ -52,35 +53,45 @@ LEDGERS = {
     "finished_loads": "load_id string",
     "counted_loads": "load_id string, rules string, counted_at timestamp",
     "staging_consumed": "batch_id string, consumed_at timestamp",
-    "consumed_snapshots": "file_name string, batch_id string, consumed_at timestamp",
+    "consumed_snapshots": "file_name string, batch_id string, consumed_at timestamp, win bigint, late boolean",
     "quarantined_snapshots": "file_name string, reason string, body binary, batch_id string",
     "rejected_items": "file_name string, item_pos int, guid string, reason string, batch_id string",
     "article_sightings": ("news_uid string, epoch bigint, file_name string, item_pos int, news_src string, "
                           "news_datetime timestamp, batch_id string"),
     "quarantined_staging": ("news_datetime timestamp, news_src string, news_uid string, entity_nm string, "
                             "entity_type string, load_date timestamp_ntz, batch_id string"),
+    "withdrawn_links": "news_id bigint, entity_id bigint, load_time timestamp_ntz, news_date date",
+    "late_links": "news_id bigint, entity_id bigint, news_date date, win bigint",
+    "first_sightings": "entity_id bigint, news_date date, load_time timestamp_ntz, news_src_id string, basis string",
+    "sighted_loads": "load_id string, basis string, sighted_at timestamp",
+    "corrected_links": "news_id bigint, entity_name string, entity_type_id string, change string, load_id string",
 }
 # What a load appends, in order, and the columns by which a row is known again.
 LOADED = {"quarantined_staging": ["batch_id"], "entity": ["entity_id"], "news": ["news_id"],
-          "news_x_entity": ["news_id", "entity_id"], "staging_consumed": ["batch_id"]}
+          "news_x_entity": ["news_id", "entity_id", "load_time"], "withdrawn_links": ["news_id", "entity_id", "load_time"],
+          "late_links": ["news_id", "entity_id", "win"], "corrected_links": ["load_id", "news_id", "entity_name", "entity_type_id"], "staging_consumed": ["batch_id"]}
 # Articles and links lie in partitions of this column.
 DATED = {"news": "news_date", "news_x_entity": "news_date"}
 STAGING_SCHEMA = T.StructType(list(SCHEMAS["stg_news"].fields) + [
-    T.StructField("win", T.LongType(), True), T.StructField("batch_id", T.StringType(), True)])
+    T.StructField("win", T.LongType(), True), T.StructField("late", T.BooleanType(), True),
+    T.StructField("batch_id", T.StringType(), True)])
 SEED_BATCH = "seed"
 
 
-def _now() -> dt.datetime:
-    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-
-
 class Warehouse:
-    """The stored tables of one deployment, in ``root`` over optional ``seed``."""
+    """The stored tables of one deployment, in ``root`` over optional ``seed``.
+
+    ``run_time`` (UTC, without a zone) stands for the clock where it is given.
+    """
 
-    def __init__(self, spark: SparkSession, root: str, seed: str | None = None):
+    def __init__(self, spark: SparkSession, root: str, seed: str | None = None, run_time: dt.datetime | None = None):
         self.spark = configure(spark)
         self.root = root.rstrip("/")
         self.seed = seed
+        self.run_time = run_time
+
+    def now(self) -> dt.datetime:
+        return self.run_time or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
 
     # ------------------------------------------------------------ reading
     def _own(self, name: str) -> DataFrame | None:
@@ -125,6 +136,10 @@ class Warehouse:
         out = parts[0]
         for p in parts[1:]:
             out = out.unionByName(p)
+        withdrawn = self._own("withdrawn_links") if name == "news_x_entity" else None
+        if withdrawn is not None:
+            gone = withdrawn.select(*[F.col(c).alias(f"_{c}") for c in cols])
+            out = out.join(gone, reduce(and_, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in cols]), "left_anti")
         return out
 
     def ledger(self, name: str) -> DataFrame:
@@ -136,7 +151,7 @@ class Warehouse:
         parts = []
         if self.seed:
             parts.append(read_table(self.spark, self.seed, "stg_news")
-                         .withColumn("win", F.lit(None).cast("bigint")).withColumn("batch_id", F.lit(SEED_BATCH)))
+                         .select("*", F.lit(None).cast("bigint").alias("win"), F.lit(False).alias("late"), F.lit(SEED_BATCH).alias("batch_id")))
         own = self._own("stg_news")
         if own is not None:
             parts.append(own.select(*STAGING_SCHEMA.fieldNames()))
@@ -190,7 +205,7 @@ class Warehouse:
             return
         schema = SCHEMAS[name]
         cols = schema.fieldNames()
-        stamped = rows.withColumn("load_time", F.lit(_now()).cast("timestamp_ntz"))
+        stamped = rows.withColumn("load_time", F.lit(self.now()).cast("timestamp_ntz"))
         markers = self.spark.range(1).select(F.explode(F.sequence(F.lit(start), F.lit(end))).alias(date_col))
         for c in cols:
             if c != date_col:
@@ -206,18 +221,20 @@ class Warehouse:
 # ---------------------------------------------------------------- jobs
 
 def stage_snapshots(wh: Warehouse, snapshots: DataFrame, batch_id: str, extractor=None,
-                    windowed: bool = False) -> None:
+                    windows: str | None = None) -> None:
     """Stage the snapshot files not consumed before; record quarantine and rejects.
 
     Staged rows go to ``stg_news`` under ``batch_id`` (overwriting that batch,
     so a repeated batch stages once); the usable files are then listed as
-    consumed so that the next run skips them.  With ``windowed`` each row
-    carries the processing window of its file's poll time.
+    consumed so that the next run skips them.  Each row can carry a processing
+    window: with ``windows="polled"`` that of its file's poll time, with
+    ``"landed"`` that of its file's modification time.  A file that landed in a later
+    window than it was polled in is late.
     """
     done = wh.ledger("consumed_snapshots").select("file_name").distinct()
     pending = snapshots.join(done, "file_name", "left_anti").repartition("file_name")
     batch = SnapshotBatch(pending, wh.lookup("news_sources"), wh.lookup("name_forms"), extractor)
-    now = F.lit(_now())
+    now = F.lit(wh.now())
     tag = F.lit(batch_id).alias("batch_id")
     # Quarantined files keep their bytes here for inspection, wherever the
     # landed file itself goes.
@@ -227,20 +244,26 @@ def stage_snapshots(wh: Warehouse, snapshots: DataFrame, batch_id: str, extracto
             .join(pending.select("file_name", "body"), "file_name"))
     wh.replace_batch("quarantined_snapshots", batch_id, wh._stable(kept.select("file_name", "reason", "body", tag)))
     wh.replace_batch("rejected_items", batch_id, batch.rejected.unionByName(batch.failed).select("*", tag))
-    win = (window_index(F.unix_seconds(F.col("poll_time"))) if windowed else F.lit(None).cast("bigint"))
+    polled, files = window_index(F.unix_seconds("poll_time")), batch.usable_files()
+    if windows == "landed":
+        files = files.join(pending.select("file_name", "modified_at"), "file_name")
+        files = files.withColumn("win", window_index(F.unix_seconds("modified_at"))).withColumn("late", F.coalesce(polled < F.col("win"), F.lit(False)))
+    else:
+        files = files.select("*", (polled if windows else F.lit(None).cast("bigint")).alias("win"), F.lit(False).alias("late"))
     # Each window is a batch of its own, so that it can wait until it is over.
-    staged_tag = F.concat_ws("-", F.lit(batch_id), win.cast("string")).alias("batch_id")
-    staged = (batch.staged.join(batch.usable_files().select("file_name", "poll_time"), "file_name")
-              .select(*STAGED_COLUMNS, now.cast("timestamp_ntz").alias("load_date"), win.alias("win"), staged_tag))
+    staged_tag = F.concat_ws("-", F.lit(batch_id), F.col("win").cast("string")).alias("batch_id")
+    staged = (batch.staged.join(files.select("file_name", "win", "late"), "file_name")
+              .select(*STAGED_COLUMNS, now.cast("timestamp_ntz").alias("load_date"), "win", "late", staged_tag))
     wh.replace_batch("stg_news", batch_id, staged)
-    wh.replace_batch("consumed_snapshots", batch_id, batch.usable_files().select(
-        "file_name", tag, now.cast("timestamp").alias("consumed_at")))
+    wh.replace_batch("consumed_snapshots", batch_id, files.select(
+        "file_name", tag, now.cast("timestamp").alias("consumed_at"), "win", "late"))
 
 
-def load_staging(wh: Warehouse, tz: str = "UTC", before: int | None = None) -> None:
+def load_staging(wh: Warehouse, tz: str = "UTC", open_window: int | None = None) -> None:
     """Load every pending staged batch into the core, then clear staging.
 
-    Batches of the processing window ``before`` and of later ones keep waiting.
+    Batches of the processing window ``open_window`` keep waiting: more files may come.
+    Windows in the future, which wrong file names give, don't wait.
 
     Rows without a processing window (the staged table loaded as one batch)
     join the first window.  What the load adds is written down before anything is
@@ -249,8 +272,8 @@ def load_staging(wh: Warehouse, tz: str = "UTC", before: int | None = None) -> N
     """
     finish_load(wh)
     pending = wh.staging()
-    if before is not None:
-        pending = pending.where(F.col("win").isNull() | (F.col("win") < before))
+    if open_window is not None:
+        pending = pending.where(F.col("win").isNull() | (F.col("win") != open_window))
     stg = wh._stable(pending)
     if stg.isEmpty():
         return
@@ -258,39 +281,108 @@ def load_staging(wh: Warehouse, tz: str = "UTC", before: int | None = None) -> N
     stg = stg.withColumn("win", F.coalesce("win", F.lit(first if first is not None else 0).cast("bigint")))
     syn, exc = wh.lookup("synonym_rules"), wh.lookup("exclusion_rules")
     types, sources = wh.lookup("entity_types"), wh.lookup("news_sources")
-    stamp = F.lit(_now()).cast("timestamp_ntz").alias("load_time")
+    stamp = F.lit(wh.now()).cast("timestamp_ntz").alias("load_time")
     news0, entity0, links0 = wh.core("news"), wh.core("entity"), wh.core("news_x_entity")
-    ents = wh._stable(windowed.new_entities(stg, entity0, types, exc, syn))
-    arts = wh._stable(windowed.new_articles(stg, news0, sources, tz))
-    links = windowed.new_links(stg, news0, entity0, links0, arts, ents, syn, exc)
-    planned = {
-        "quarantined_staging": core.unknown_source_rows(stg, sources).drop("win"),
+    few = core.is_few(stg)
+    ents = wh._stable(windowed.new_entities(stg, entity0, types, exc, syn, few))
+    arts = wh._stable(windowed.new_articles(stg, news0, sources, tz, few))
+    links = wh._stable(windowed.new_links(stg, news0, entity0, links0, arts, ents, syn, exc, few))
+    apply_load(wh, {
+        "quarantined_staging": core.unknown_source_rows(stg, sources).drop("win", "late"),
         "entity": ents.select("entity_id", "entity_name", stamp, "entity_type_id"),
         "news": arts.select("news_id", "news_date", stamp, "news_src_id", "news_external_uid"),
         "news_x_entity": links.select("news_id", "entity_id", stamp, "news_date"),
-        "staging_consumed": stg.select("batch_id").distinct().select("batch_id", F.lit(_now()).cast("timestamp").alias("consumed_at")),
-    }
-    load = uuid.uuid4().hex
+        "late_links": links.where("late").select("news_id", "entity_id", "news_date", "win"),
+        "staging_consumed": stg.select("batch_id").distinct().select("batch_id", F.lit(wh.now()).cast("timestamp").alias("consumed_at")),
+    })
+
+
+def apply_load(wh: Warehouse, planned: dict[str, DataFrame], load: str | None = None) -> None:
+    """Write down the rows that a load adds to each table, then append them."""
+    load = load or uuid.uuid4().hex
     for name, rows in planned.items():
         rows.write.parquet(f"{wh.root}/loads/{load}/{name}")
     wh.append("planned_loads", wh.spark.createDataFrame([(load,)], LEDGERS["planned_loads"]), stable=True)
-    finish_load(wh)
+    _append_load(wh, load)
 
 
 def finish_load(wh: Warehouse) -> None:
-    """Append what planned loads have not appended yet, links last and then the cleared batches."""
-    open_loads = wh.ledger("planned_loads").join(wh.ledger("finished_loads"), "load_id", "left_anti").collect()
-    for (load,) in open_loads:
-        for name, keys in LOADED.items():
-            own = wh._own(name)
-            rows = wh.spark.read.parquet(f"{wh.root}/loads/{load}/{name}")
-            if own is None:
-                wh.append(name, rows, DATED.get(name), stable=True)
-            else:
-                present = own.select(*[F.col(k).alias(f"_{k}") for k in keys]).distinct()
-                same = reduce(and_, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys])
-                wh.append(name, rows.join(present, same, "left_anti"), DATED.get(name))
-        wh.append("finished_loads", wh.spark.createDataFrame([(load,)], LEDGERS["finished_loads"]), stable=True)
+    """Append what stopped loads have not appended yet."""
+    for (load,) in wh.ledger("planned_loads").join(wh.ledger("finished_loads"), "load_id", "left_anti").collect():
+        _append_load(wh, load, resumed=True)
+
+
+def _append_load(wh: Warehouse, load: str, resumed: bool = False) -> None:
+    """Append the rows of a load, links last and then the cleared batches; a resumed load may have appended some."""
+    for name, keys in LOADED.items():
+        folder = f"{wh.root}/loads/{load}/{name}"
+        if not _exists(wh.spark, folder):
+            continue
+        rows, own = wh.spark.read.parquet(folder), wh._own(name) if resumed else None
+        if own is None:
+            wh.append(name, rows, DATED.get(name), stable=True)
+        else:
+            present = own.select(*[F.col(k).alias(f"_{k}") for k in keys]).distinct()
+            same = reduce(and_, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys])
+            wh.append(name, rows.join(present, same, "left_anti"), DATED.get(name))
+    wh.append("finished_loads", wh.spark.createDataFrame([(load,)], LEDGERS["finished_loads"]), stable=True)
+
+
+def reextract_articles(wh: Warehouse, snapshots: DataFrame, extractor=None) -> DataFrame:
+    """Extract archived snapshots again and correct the links of the stored articles that they hold.
+
+    The links of such an article become those that a load would make from the names
+    that today's dictionary finds, from all copies of the article; entities that are new
+    are stored first.  Articles that no snapshot holds keep their links, and no article is
+    added.  Returns one row per article and entity whose link was ``added`` or ``removed``;
+    a second run finds nothing to change.
+    """
+    finish_load(wh)
+    batch = SnapshotBatch(snapshots.repartition("file_name"), wh.lookup("news_sources"), wh.lookup("name_forms"), extractor)
+    syn, exc = wh.lookup("synonym_rules"), wh.lookup("exclusion_rules")
+    guids = batch.valid.where(F.col("news_uid").isNotNull()).select(F.col("news_uid").alias("news_external_uid")).distinct()
+    held = wh._stable(wh.core("news").join(guids, "news_external_uid", "left_semi").select("news_id", "news_date", "news_external_uid"))
+    stg = wh._stable(batch.staged.join(held.select(F.col("news_external_uid").alias("news_uid")).distinct(), "news_uid", "left_semi"))
+    few = core.is_few(stg)
+    entity0 = wh.core("entity").select("entity_id", "entity_name", "entity_type_id")
+    ents = wh._stable(core.load_entities(stg, entity0, wh.lookup("entity_types"), exc, syn, few))
+    entity = entity0.unionByName(ents)
+    link = ["news_id", "entity_id"]
+    wanted = wh._stable(core.candidate_links(stg, held, entity, syn, exc, few).select(*link).distinct())
+    stored = wh._stable(wh.core("news_x_entity").join(held.select("news_id", "news_date"), "news_id"))
+    added, withdrawn = wanted.join(stored, link, "left_anti"), stored.join(wanted, link, "left_anti")
+
+    # Links are reported by name and type, which several entity rows may share.
+    named = (added.select(*link, F.lit("added").alias("side")).unionByName(withdrawn.select(*link, F.lit("removed").alias("side")))
+             .unionByName(wanted.join(stored, link, "left_semi").select(*link, F.lit("kept").alias("side"))).join(entity, "entity_id"))
+    changes = (named.groupBy("news_id", "entity_name", "entity_type_id").agg(F.collect_set("side").alias("sides"))
+               .where(F.size("sides") == 1).select("news_id", "entity_name", "entity_type_id", F.get("sides", 0).alias("change"))
+               .where("change != 'kept'"))
+    stamp, load = F.lit(wh.now()).cast("timestamp_ntz").alias("load_time"), uuid.uuid4().hex
+    apply_load(wh, {
+        "entity": ents.select("entity_id", "entity_name", stamp, "entity_type_id"),
+        "news_x_entity": added.join(held, "news_id").select(*link, stamp, "news_date"),
+        "withdrawn_links": withdrawn.select(*link, "load_time", "news_date"),
+        "corrected_links": changes.withColumn("load_id", F.lit(load)),
+    }, load)
+    return wh.ledger("corrected_links").where(F.col("load_id") == load).drop("load_id")
+
+
+def late_window_report(wh: Warehouse) -> DataFrame:
+    """What files that landed after their processing window added, and the dates to backfill for it.
+
+    One row per window with such files.  The scheduled refresh at the window's end
+    recounts ``LOOKBACK_DAYS`` days back; links of older articles are missed by it.
+    """
+    files = (wh.ledger("consumed_snapshots").where("late").groupBy("win").agg(F.countDistinct("file_name").alias("late_files")))
+    recounted = F.date_sub(F.to_date(windowed.window_start(F.col("win") + 1)), LOOKBACK_DAYS)
+    missed = F.col("news_date") < recounted
+    links = wh.ledger("late_links").groupBy("win").agg(
+        F.count(F.lit(1)).alias("new_links"), F.count_if(missed).alias("missed_links"),
+        F.min(F.when(missed, F.col("news_date"))).alias("backfill_start"), F.max(F.when(missed, F.col("news_date"))).alias("backfill_end"))
+    return files.join(links, "win", "left").select(
+        windowed.window_start(F.col("win")).alias("window_start"), "late_files", F.coalesce("new_links", F.lit(0)).alias("new_links"),
+        F.coalesce("missed_links", F.lit(0)).alias("missed_links"), "backfill_start", "backfill_end")
 
 
 def article_dates(wh: Warehouse) -> tuple[dt.date | None, dt.date | None]:
@@ -348,15 +440,55 @@ def recount_changed(wh: Warehouse) -> tuple[dt.date, dt.date] | None:
     if counted.agg(F.max_by("rules", "counted_at")).first()[0] == rules:
         if not loads:
             return None
-        links = wh.spark.read.parquet(*[f"{wh.root}/loads/{load}/news_x_entity" for load in loads])
+        changed = [f"{wh.root}/loads/{load}/{name}" for load in loads for name in ("news_x_entity", "withdrawn_links")]
+        links = wh.spark.read.schema("news_date date").parquet(*[path for path in changed if _exists(wh.spark, path)])
         start, end = links.agg(F.min("news_date"), F.max("news_date")).first()
     if start is not None:
         backfill_marts(wh, start, end)
-    ticks = [(load, rules, _now()) for load in loads or [None]]
+    ticks = [(load, rules, wh.now()) for load in loads or [None]]
     wh.append("counted_loads", wh.spark.createDataFrame(ticks, LEDGERS["counted_loads"]), stable=True)
     return (start, end) if start is not None else None
 
 
+def update_first_seen(wh: Warehouse) -> None:
+    """Bring the stored first sightings of entities up to date with the loads since the last call.
+
+    Only links of new loads are looked at, and only dates that move back are stored.
+    When rules take effect on other entities than before, or links were withdrawn, the
+    old sightings no longer hold and all links are looked at again.  Loads are ticked off
+    last; a repeated update stores the same sightings again, which changes no minimum.
+    """
+    withdrawn = wh.ledger("withdrawn_links").count()
+    basis = f"{rules_in_effect(wh)}/{withdrawn}"
+    sighted = wh.ledger("sighted_loads").where(F.col("basis") == basis)
+    loads = [r[0] for r in wh.ledger("finished_loads").join(sighted, "load_id", "left_anti").distinct().collect()]
+    known = not sighted.isEmpty()
+    if known and not loads:
+        return
+    news, links = wh.core("news"), wh.core("news_x_entity")
+    if known:
+        added = [f"{wh.root}/loads/{load}/news_x_entity" for load in loads]
+        links = wh.spark.read.schema(SCHEMAS["news_x_entity"]).parquet(*[path for path in added if _exists(wh.spark, path)])
+        news = core.of_batch(news, links.select("news_id"), core.is_few(links))
+    facts = relations.article_entities(news, links, wh.core("entity"), wh.lookup("synonym_rules"), wh.lookup("exclusion_rules"))
+    first = relations.first_sightings(facts)
+    if known:
+        stored = _first_sightings(wh, basis).select("entity_id", F.col("first").alias("stored"))
+        first = first.join(stored, "entity_id", "left").where(F.col("stored").isNull() | (F.col("first") < F.col("stored")))
+    wh.append("first_sightings", first.select("entity_id", "first.*", F.lit(basis).alias("basis")))
+    wh.append("sighted_loads", wh.spark.createDataFrame([(load, basis, wh.now()) for load in loads or [None]], LEDGERS["sighted_loads"]), stable=True)
+
+
+def _first_sightings(wh: Warehouse, basis: str) -> DataFrame:
+    return relations.first_sightings(wh.ledger("first_sightings").where(F.col("basis") == basis))
+
+
+def entity_first_seen(wh: Warehouse) -> DataFrame:
+    """Every entity with its first article date and source, as of the last :func:`update_first_seen`."""
+    latest = wh.ledger("sighted_loads").agg(F.max_by("basis", "sighted_at")).first()[0]
+    return relations.entity_first_seen(_first_sightings(wh, latest or ""), wh.core("entity"))
+
+
 def lookback_refresh(wh: Warehouse, today, days: int = LOOKBACK_DAYS) -> tuple[dt.date, dt.date]:
     """The scheduled recount: both marts for [today - days, today] only."""
     end = marts.as_date(today)

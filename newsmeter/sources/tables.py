@@ -27,6 +27,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "exclusion_rules": _schema(("entity_name", S), ("load_time", NTZ), ("entity_type_id", S)),
     "name_forms": _schema(("form", S), ("normal", S), ("entity_type", S)),
     "rss_snapshots": _schema(("file_name", S), ("body", B), ("modified_at", TS)),
+    "late_snapshots": _schema(("file_name", S), ("body", B), ("modified_at", TS)),
     "stg_news": _schema(("news_datetime", TS), ("news_src", S), ("news_uid", S),
                         ("entity_nm", S), ("entity_type", S), ("load_date", NTZ)),
     "news": _schema(("news_id", L), ("news_date", D), ("load_time", NTZ),

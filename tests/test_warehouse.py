@@ -54,8 +54,8 @@ def test_a_stopped_load_ends_like_an_uninterrupted_one(spark, monkeypatch, stop_
     for name, rows in tables.items():
         spark.createDataFrame(rows, SCHEMAS[name]).write.parquet(table_path(wh.root, name))
     # The alias comes one window before the name it stands for, so it makes no link.
-    staged = [(time, "AAA", "u1", "Alias", "PER", time, 1, "b-1"), (time, "AAA", "u2", "Name", "PER", time, 2, "b-2"),
-              (time, "AAA", "u3", "Name", "PER", time, 9, "b-9")]
+    staged = [(time, "AAA", "u1", "Alias", "PER", time, 1, False, "b-1"), (time, "AAA", "u2", "Name", "PER", time, 2, False, "b-2"),
+              (time, "AAA", "u3", "Name", "PER", time, 9, False, "b-9")]
     wh.replace_batch("stg_news", "b", spark.createDataFrame(staged, W.STAGING_SCHEMA))
     append = W.Warehouse.append
 
@@ -66,9 +66,9 @@ def test_a_stopped_load_ends_like_an_uninterrupted_one(spark, monkeypatch, stop_
 
     monkeypatch.setattr(W.Warehouse, "append", stop)
     with pytest.raises(KeyboardInterrupt):
-        W.load_staging(wh, before=9)
+        W.load_staging(wh, open_window=9)
     monkeypatch.setattr(W.Warehouse, "append", append)
-    W.load_staging(wh, before=9)
+    W.load_staging(wh, open_window=9)
     assert [wh.core(t).count() for t in ("entity", "news", "news_x_entity")] == [1, 2, 1]
     assert [r.batch_id for r in wh.staging().collect()] == ["b-9"]
 
@@ -81,7 +81,7 @@ def test_recounting_changed_dates_equals_a_full_recount(spark, capsys):
         spark.createDataFrame(rows, SCHEMAS[name]).write.parquet(table_path(wh.root, name))
 
     def load(batch, *names):
-        staged = [(day(n), "AAA", f"{batch}{name}{n}", name, "PER", day(n), 1, batch) for n, name in names]
+        staged = [(day(n), "AAA", f"{batch}{name}{n}", name, "PER", day(n), 1, False, batch) for n, name in names]
         wh.replace_batch("stg_news", batch, spark.createDataFrame(staged, W.STAGING_SCHEMA))
         W.load_staging(wh)
 
