@@ -8,6 +8,9 @@ leave every document.
 A text that was copied to many sites proves nothing about its lines, so copies
 and near copies count as one document.  They are found by MinHash: texts whose
 smallest shingles agree in one band are linked, and links are followed.
+
+In a large corpus any common sentence turns up on every site now and then.  So a
+site counts for a line only if a certain share of its documents carry it.
 """
 
 from __future__ import annotations
@@ -33,11 +36,11 @@ def line_hash(line: Column) -> Column:
     return F.xxhash64(F.btrim(line))
 
 
-def document_lines(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``copy``, the hash of the text, ``site`` and ``line``, the hash, of every line that is not blank."""
+def document_lines(docs: DataFrame, min_letters: int = 1) -> DataFrame:
+    """``doc_id``, ``copy``, the hash of the text, ``site`` and ``line``, the hash, of every line with so many characters."""
     lines = docs.select("doc_id", F.xxhash64("text").alias("copy"), F.col("source").alias("site"),
                         F.explode(F.split("text", "\n")).alias("_line"))
-    return lines.where(F.btrim("_line") != "").select("doc_id", "copy", "site", line_hash(F.col("_line")).alias("line"))
+    return lines.where(F.length(F.btrim("_line")) >= max(min_letters, 1)).select("doc_id", "copy", "site", line_hash(F.col("_line")).alias("line"))
 
 
 def near_copies(docs: DataFrame) -> DataFrame:
@@ -69,6 +72,13 @@ def independent_lines(lines: DataFrame, groups: DataFrame, min_sites: int) -> Da
             .groupBy("line", "group").agg(F.min("_site").alias("_site")).select("line", "_site.site"))
 
 
+def regular_lines(independent: DataFrame, docs: DataFrame, min_share: float) -> DataFrame:
+    """``line`` and ``site``, once, where at least ``min_share`` of the site's documents carry the line."""
+    sizes = docs.where(F.col("source").isNotNull()).groupBy(F.col("source").alias("site")).agg(F.count(F.lit(1)).alias("_documents"))
+    carried = independent.groupBy("line", "site").agg(F.count(F.lit(1)).alias("_rows"))
+    return carried.join(sizes, "site").where(F.col("_rows") >= min_share * F.col("_documents")).select("line", "site")
+
+
 def shared_lines(lines: DataFrame, min_sites: int) -> DataFrame:
     """``line`` and ``n_sites`` of the lines that at least ``min_sites`` sites carry.
 
@@ -87,25 +97,26 @@ def shared_lines(lines: DataFrame, min_sites: int) -> DataFrame:
     return sure.unionAll(exact)
 
 
-def remove_boilerplate(docs: DataFrame, min_sites: int = 10) -> DataFrame:
+def remove_boilerplate(docs: DataFrame, min_sites: int = 10, min_share: float = 0.003, min_letters: int = 1) -> DataFrame:
     """One row per document row: doc_id, text without boilerplate, n_lines, n_removed.
 
     A line is boilerplate if at least ``min_sites`` sites (the column ``source``)
-    carry it in texts of their own: copies and near copies of one text count for one
-    site together.  Outer spaces do not matter.  Blank lines stay.  A null text stays null
+    carry it in texts of their own, each in at least ``min_share`` of its documents: copies
+    and near copies of one text count for one site together.  Lines of fewer than
+    ``min_letters`` characters stay, as ordinary sentences can be that short.  Outer spaces do not matter.  Blank lines stay.  A null text stays null
     and has no lines.  Documents without a source are cleaned too but count for no
     site.  Rows that repeat a doc_id are cleaned each by its own lines.  Other
     columns are ignored; no documents give an empty result.
     """
     checkpoint_root(docs.sparkSession)
     rows = docs.select("doc_id", "text")
-    carried = document_lines(docs).checkpoint()  # numbers only, so that the texts are split once
-    independent = independent_lines(carried, near_copies(docs), min_sites).checkpoint()
+    carried = document_lines(docs, min_letters).checkpoint()  # numbers only, so that the texts are split once
+    independent = regular_lines(independent_lines(carried, near_copies(docs), min_sites), docs, min_share).checkpoint()
     drop = (carried.join(shared_lines(independent, min_sites).select("line"), "line")
             .groupBy(F.col("doc_id").alias("_id")).agg(F.collect_set("line").alias("_drop")))
     marked = rows.join(drop, F.col("doc_id").eqNullSafe(F.col("_id")), "left")
     lines = F.split("text", "\n")
     kept = F.when(F.col("_drop").isNull(), lines).otherwise(
-        F.filter(lines, lambda line: (F.btrim(line) == "") | ~F.array_contains("_drop", line_hash(line))))
+        F.filter(lines, lambda line: ~F.array_contains("_drop", line_hash(line))))
     return marked.select("doc_id", F.array_join(kept, "\n").alias("text"), F.coalesce(F.size(lines), F.lit(0)).alias("n_lines"),
                          F.coalesce(F.size(lines) - F.size(kept), F.lit(0)).alias("n_removed"))
