@@ -44,7 +44,7 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     base = F.filter("spans", lambda s: s["kind"].isin(*BASE_KINDS))
     count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
     return found.select("doc_id", *map(count, BASE_KINDS), F.sha2(listed(base), 256).alias("base_sha256"),
-                        listed(F.col("spans")).alias("spans"))
+                        listed(F.col("spans")).alias("spans"), (F.size("spans") > 0).alias("has_personal_data"))
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
@@ -53,8 +53,8 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def documents_without_boilerplate(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document without the lines that at least ten sources carry."""
-    return boilerplate.remove_boilerplate(_read(spark, folder, "documents"), min_sites=10)
+    """Every document without the lines that at least ten sources carry regularly."""
+    return boilerplate.remove_boilerplate(_read(spark, folder, "documents"), min_sites=10, min_letters=16)
 
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:

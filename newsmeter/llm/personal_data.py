@@ -1,7 +1,7 @@
 """Find personal data in texts.
 
 Regular expressions propose spans, validators confirm them (Luhn for payment
-cards, mod 97 for bank accounts, number ranges for addresses), and words nearby
+cards, mod 97 for bank accounts, number ranges for addresses, variety for secrets), and words nearby
 raise the score.  Kinds whose form alone proves little, such as a phone number
 without a country code, count only with such a word.
 """
@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-KINDS = ("email", "ip", "card", "phone", "iban", "national_id", "local_phone")
+KINDS = ("email", "ip", "card", "phone", "iban", "private_key", "secret", "national_id", "local_phone")
 #: Kinds that are dropped where they overlap a span of another kind.
 WEAK_KINDS = ("national_id", "local_phone")
 LOCAL_PART = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
@@ -28,11 +28,15 @@ PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}(?![A-Za-z0-9])")
 NATIONAL_ID = re.compile(r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])")
 LOCAL_PHONE = re.compile(r"(?<![0-9+().-])(?:\([0-9]{2,4}\) ?|0?[0-9]{2,4}[ .-])[0-9]{3,4}[ .-][0-9]{3,4}(?![0-9-])")
+PRIVATE_KEY = re.compile(r"-----BEGIN [A-Z ]{0,30}PRIVATE KEY-----(?:[A-Za-z0-9+/=\s]*-----END [A-Z ]{0,30}PRIVATE KEY-----)?")
+#: Passwords of machines: long strings without a space.
+SECRET = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}")
 #: Score of a span by its form and validator alone.
-SCORE = {"email": 0.9, "ip": 0.7, "card": 0.8, "phone": 0.8, "iban": 0.9, "national_id": 0.4, "local_phone": 0.3}
+SCORE = {"email": 0.9, "ip": 0.7, "card": 0.8, "phone": 0.8, "iban": 0.9, "private_key": 0.9, "secret": 0.3, "national_id": 0.4, "local_phone": 0.3}
 CONTEXT = {
     "email": ("mail", "contact"), "ip": ("ip", "address", "host", "server"), "card": ("card", "visa", "mastercard", "credit", "payment"),
     "phone": ("phone", "tel", "call", "mobile", "fax"), "iban": ("iban", "account", "bank", "konto"),
+    "private_key": ("key",), "secret": ("token", "secret", "password", "passwd", "api[ _-]?key", "access[ _-]?key", "credentials?"),
     "national_id": ("ssn", "social security", "national id"), "local_phone": ("phone", "tel", "call", "mobile", "fax"),
 }
 CONTEXT_WORDS = {kind: re.compile(r"\b(?:" + "|".join(found) + r")\b", re.IGNORECASE) for kind, found in CONTEXT.items()}
@@ -58,6 +62,11 @@ def mod97(account: str) -> bool:
     return len(compact) >= 15 and int("".join(str(int(c, 36)) for c in compact[4:] + compact[:4])) % 97 == 1
 
 
+def looks_drawn(text: str) -> bool:
+    """Whether a string has letters, several digits and many different characters, as random ones do."""
+    return len(set(text)) >= 10 and sum(c in "0123456789" for c in text) >= 3 and any(map(str.isalpha, text))
+
+
 def _digits(text: str) -> str:
     return "".join(c for c in text if c in "0123456789")
 
@@ -101,6 +110,8 @@ def _proposed(text: str) -> Iterator[tuple[str, int, int]]:
         if 10 <= len(_digits(m[0])) <= 15:
             yield "phone", *m.span()
     yield from (("iban", *span) for span in accounts(text))
+    yield from (("private_key", *m.span()) for m in PRIVATE_KEY.finditer(text))
+    yield from (("secret", *m.span()) for m in SECRET.finditer(text) if looks_drawn(m[0]))
     yield from (("national_id", *m.span()) for m in NATIONAL_ID.finditer(text))
     yield from (("local_phone", *m.span()) for m in LOCAL_PHONE.finditer(text))
 
