@@ -10,7 +10,6 @@ The network is trained here, by backpropagation through time, in numpy.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -22,7 +21,6 @@ from pyspark.sql import functions as F
 WINDOW = 64
 #: Windows that go through the network together.
 BATCH = 2048
-LETTER = re.compile(r"[^\W\d_]")
 
 
 def windows(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -148,13 +146,16 @@ def train(texts: list[bytes], labels: list[str], hidden: int = 6, steps: int = 4
 def train_on_documents(docs: DataFrame, usable: Column, max_documents: int = 2000) -> ByteTagger | None:
     """Train on at most ``max_documents`` whole texts with a language, chosen by hash, for which ``usable`` holds.
 
+    Of rows that repeat a doc_id one counts, whichever text and language come first by hash.
+
     Without any such document there is nothing to learn and the result is None.
     """
     rows = (docs.where(usable & F.col("lang").isNotNull() & (F.length("text") > 0))
             .select(F.xxhash64("doc_id").alias("_order"), "doc_id"))
     chosen = F.broadcast(rows.orderBy("_order", "doc_id").limit(max_documents).select("doc_id").distinct())
     sample = (docs.where(usable & F.col("lang").isNotNull() & (F.length("text") > 0)).join(chosen, "doc_id")
-              .select("lang", F.col("text").cast("binary").alias("text")).limit(2 * max_documents).collect())
+              .groupBy("doc_id").agg(F.min_by(F.struct("lang", F.col("text").cast("binary").alias("text")), F.xxhash64("text", "lang")).alias("row"))
+              .select("row.*").collect())
     sample.sort(key=lambda r: (r["lang"], r["text"]))
     return train([bytes(r["text"]) for r in sample], [r["lang"] for r in sample]) if sample else None
 
@@ -169,7 +170,7 @@ def predict_languages(docs: DataFrame, tagger: ByteTagger | None) -> DataFrame:
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch.column("text").to_pylist()
-            known = [i for i, t in enumerate(texts) if tagger and t and LETTER.search(t)]
+            known = [i for i, t in enumerate(texts) if tagger and t and any(map(str.isalpha, t))]
             names, scores = ["und"] * len(texts), [0.0] * len(texts)
             if known:
                 found = tagger.document_probabilities([texts[i].encode() for i in known])

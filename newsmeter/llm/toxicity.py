@@ -171,12 +171,14 @@ def train_chain(texts: list[str], toxic: np.ndarray) -> Chain:
 def train_on_documents(docs: DataFrame, labels: DataFrame, max_documents: int = 6000) -> Chain | None:
     """Train on the texts of at most ``max_documents`` rows of ``labels`` (doc_id, toxic), chosen by hash.
 
+    Of documents that repeat a doc_id one counts, whichever text comes first by hash.
+
     Without a labelled text there is nothing to learn and the result is None.
     """
     chosen = (labels.select("doc_id", F.col("toxic").cast("int").alias("_toxic")).dropna()
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_documents).groupBy("doc_id").agg(F.max("_toxic").alias("_toxic")))
     rows = (docs.select("doc_id", "text").where(F.col("text").isNotNull())
-            .join(F.broadcast(chosen), "doc_id").select("doc_id", "text", "_toxic").limit(2 * max_documents).collect())
+            .join(F.broadcast(chosen), "doc_id").groupBy("doc_id", "_toxic").agg(F.min_by("text", F.xxhash64("text")).alias("text")).collect())
     rows.sort(key=lambda r: (r["doc_id"], r["text"]))
     return train_chain([r["text"] for r in rows], np.array([r["_toxic"] for r in rows], float)) if rows else None
 
