@@ -21,6 +21,12 @@ from pyspark.sql import functions as F
 RING = 1 << 15
 
 
+def free_name(name: str, taken: tuple[str, ...]) -> str:
+    """``name``, with a number if a column has it already; case does not matter."""
+    used = {column.lower() for column in taken}
+    return next(n for n in [name, *(f"{name}_{i}" for i in range(2, len(used) + 3))] if n not in used)
+
+
 def virtual_nodes(spark: SparkSession, shards: int, nodes: int) -> list[tuple[int, int]]:
     """(ring position, shard) of every virtual node, in ring order."""
     rows = (spark.range(shards * nodes)
@@ -53,8 +59,8 @@ def assign_shards(docs: DataFrame, shards: int = 40, nodes: int = 200, keep: tup
     """The columns ``keep`` of every document row, with size, text_crc32, shard and slot.
 
     ``size`` is the UTF-8 length of the text plus 16 bytes of framing.  Slots
-    number the rows of a shard from 0 without gaps.  A kept column that has the name
-    of a result gives way to it.
+    number the rows of a shard from 0 without gaps.  Kept columns keep their names: a
+    result whose name is taken gets the next free one, such as ``shard_2``.
 
     A null text counts as empty.  Rows without a doc_id are placed by their text;
     rows repeating a doc_id are placed one by one, each with a slot of its own.  No
@@ -63,9 +69,9 @@ def assign_shards(docs: DataFrame, shards: int = 40, nodes: int = 200, keep: tup
     spark = docs.sparkSession
     text = F.coalesce("text", F.lit(""))
     place = F.when(F.col("doc_id").isNull(), F.xxhash64(text)).otherwise(F.xxhash64("doc_id"))
-    results = ("size", "text_crc32", "shard", "slot")
+    size, text_crc32, shard, slot = (free_name(name, keep) for name in ("size", "text_crc32", "shard", "slot"))
     rows = docs.select(
-        F.struct(*[docs[name] for name in keep if name not in results]).alias("_kept"), place.alias("_hash"),
+        F.struct(*[docs[name] for name in keep]).alias("_kept"), place.alias("_hash"),
         F.pmod(place, F.lit(RING)).cast("int").alias("_position"),
         (F.octet_length(text) + 16).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"))
     counts = {r[0]: r[1] for r in rows.groupBy("_position").count().collect()}
@@ -76,4 +82,5 @@ def assign_shards(docs: DataFrame, shards: int = 40, nodes: int = 200, keep: tup
     # There are at most RING + shards places, so they fit any executor.
     return (ranked.join(F.broadcast(places), "_position")
             .where(F.col("_rank").between(F.col("_first"), F.col("_last")))
-            .select("_kept.*", "size", "text_crc32", "shard", (F.col("_slot") + F.col("_rank") - F.col("_first")).alias("slot")))
+            .select("_kept.*", F.col("size").alias(size), F.col("text_crc32").alias(text_crc32), F.col("shard").alias(shard),
+                    (F.col("_slot") + F.col("_rank") - F.col("_first")).alias(slot)))

@@ -25,6 +25,15 @@ def test_stages_accept_an_empty_table(spark, data_dir):
         assert stage(spark, empty, folder).count() == 0, name
 
 
+def test_sharding_keeps_columns_with_clashing_names(spark, tmp_path):
+    names = ["doc_id", "text", "size", "text_crc32", "Shard", "slot", "place", "_file", "_line", "_kept", "_hash"]
+    spark.createDataFrame([(i, f"text {i}", *[f"{n}{i}" for n in names[2:]]) for i in range(50)], names).write.parquet(f"{tmp_path}/docs")
+    docs = spark.read.parquet(f"{tmp_path}/docs")
+    result = corpus_pipeline.shard(spark, docs, str(tmp_path))
+    assert result.columns == [*names, "shard_2", "slot_2"]
+    assert sorted(result.select(*names).collect()) == sorted(docs.collect())
+
+
 def test_rows_that_share_an_id_are_judged_by_their_own_texts(spark, tmp_path):
     body = lambda i: " ".join(f"word{i}x{k}" for k in range(40))
     leak = "this exact benchmark passage has more than ten words in it for sure"
