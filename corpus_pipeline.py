@@ -48,19 +48,21 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     return mixing.mix(docs)
 
 
-def _with_file_order(docs: DataFrame) -> DataFrame:
-    """``docs`` with the columns ``_file`` and ``_line`` if they come from files, else nulls in their place."""
+def _with_file_order(docs: DataFrame, place: str) -> DataFrame:
+    """``docs`` with a column ``place``: file and row that a document comes from, or null if it comes from no file."""
     try:
-        return docs.select("*", F.col("_metadata.file_name").alias("_file"), F.col("_metadata.row_index").alias("_line"))
+        return docs.select("*", F.struct(F.col("_metadata.file_name"), F.col("_metadata.row_index")).alias(place))
     except AnalysisException:  # not read from Parquet files
-        return docs.select("*", F.lit(None).cast("string").alias("_file"), F.lit(None).cast("long").alias("_line"))
+        return docs.select("*", F.lit(None).cast("string").alias(place))
 
 
 def shard(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All columns of ``docs`` with shard and slot, sorted by shard and within it by the order of the files read."""
-    ordered = _with_file_order(docs)
+    place = sharding.free_name("place", tuple(docs.columns))
+    ordered = _with_file_order(docs, place)
     placed = sharding.assign_shards(ordered, shards=40, keep=tuple(ordered.columns))
-    return placed.orderBy("shard", "_file", "_line").drop("size", "text_crc32", "_file", "_line")
+    _, _, shard_name, slot_name = placed.columns[-4:]
+    return placed.orderBy(shard_name, place).select(*docs.columns, shard_name, slot_name)
 
 
 STAGES = [
