@@ -90,8 +90,8 @@ def form_anchors(name_forms: DataFrame) -> DataFrame:
             .where(F.col("anchor").isNotNull()))
 
 
-def entity_spans(texts: DataFrame, tokens: DataFrame, name_forms: DataFrame) -> DataFrame:
-    """Leftmost-longest dictionary matches on word boundaries, per item.
+def form_occurrences(texts: DataFrame, tokens: DataFrame, name_forms: DataFrame) -> DataFrame:
+    """Every place (file_name, item_pos, start) where a form stands on word boundaries, overlapping ones too.
 
     ``tokens`` must carry ``next_token`` (see :func:`_tokens`).
     """
@@ -115,7 +115,12 @@ def entity_spans(texts: DataFrame, tokens: DataFrame, name_forms: DataFrame) ->
     hit = ((F.substring("text", F.col("start") + 1, F.col("form_len")) == F.col("form"))
            & ((F.col("start") == 0) | ~before.rlike(WORD))
            & ((end >= F.length("text")) | ~after.rlike(WORD)))
-    hits = checked.where(hit).select("file_name", "item_pos", "start", "form", "form_len")
+    return checked.where(hit).select("file_name", "item_pos", "start", "form", "form_len")
+
+
+def entity_spans(texts: DataFrame, tokens: DataFrame, name_forms: DataFrame) -> DataFrame:
+    """Leftmost-longest dictionary matches on word boundaries, per item."""
+    hits = form_occurrences(texts, tokens, name_forms)
     # Longest first at equal start, then a fold keeps matches that begin at or
     # after the end of the last kept one.
     per_item = hits.groupBy("file_name", "item_pos").agg(

@@ -508,10 +508,26 @@ def lookback_refresh(spark: SparkSession, folder: str, today: str = "2026-09-30"
 
 
 def model_entities(spark: SparkSession, folder: str, tagger_factory=None) -> DataFrame:
-    """Typed names of every kept item from a caller-supplied tagger."""
+    """Typed names of every kept item from a tagger; without one, a tagger is trained on the folder's dictionary."""
     from newsmeter.operators import model
-    factory = tagger_factory or model.CapitalisedSpanTagger
-    return model.model_entities(snapshot_batch(spark, folder).texts, factory)
+    batch = snapshot_batch(spark, folder)
+    return model.model_entities(batch.texts, tagger_factory or trained_tagger(batch.texts, batch.name_forms))
+
+
+def trained_tagger(texts: DataFrame, name_forms: DataFrame):
+    """Train a name tagger, save it in a new folder, and return a factory that applies the saved one."""
+    from newsmeter.operators import tagger
+    saved = f"{work_folder(texts.sparkSession, 'tagger')}/name_endings.parquet"
+    tagger.save(tagger.train(texts, name_forms), saved)
+    return tagger.load(texts.sparkSession, saved)
+
+
+def propose_name_forms(snapshots: DataFrame, news_sources: DataFrame, name_forms: DataFrame) -> DataFrame:
+    """Dictionary lines for names in the news that ``name_forms`` lacks."""
+    from newsmeter.operators import tagger
+    from newsmeter.operators.staging import SnapshotBatch
+    texts = SnapshotBatch(snapshots.repartition("file_name"), news_sources).texts
+    return tagger.propose_name_forms(texts, name_forms, trained_tagger(texts, name_forms))
 
 
 # ---------------------------------------------------------------- relations between entities
