@@ -174,6 +174,23 @@ def link_mentions(stg_news: DataFrame, news: DataFrame, entity: DataFrame,
     return links.join(stored, ["news_id", "entity_id"], "left_anti")
 
 
+def duplicate_articles(news: DataFrame) -> DataFrame:
+    """Articles whose uid an earlier loaded one has: news_id and news_date, and kept_id and kept_date of the other.
+
+    Of articles loaded at the same time the smallest id stays.  Articles without a uid can't be told apart.
+    """
+    kept = (news.where(F.col("news_external_uid").isNotNull()).groupBy("news_external_uid")
+            .agg(F.min(F.struct("load_time", "news_id", "news_date")).alias("kept"), F.count(F.lit(1)).alias("rows")).where("rows > 1"))
+    return (news.join(kept, "news_external_uid").where(F.col("news_id") != F.col("kept.news_id"))
+            .select("news_id", F.col("kept.news_id").alias("kept_id"), "news_date", F.col("kept.news_date").alias("kept_date")))
+
+
+def merged_links(news_x_entity: DataFrame, duplicates: DataFrame) -> DataFrame:
+    """Links with those of duplicate articles moved to the article that stays; of links that become one, the first load time."""
+    return (news_x_entity.join(duplicates.select("news_id", "kept_id"), "news_id", "left")
+            .groupBy(F.coalesce("kept_id", "news_id").alias("news_id"), "entity_id").agg(F.min("load_time").alias("load_time")))
+
+
 def entity_keys(stg_news: DataFrame) -> DataFrame:
     """Stable ids of the entity and article natural keys of a staged batch."""
     ents = (stg_news.select(fold("entity_nm").alias("k1"), F.col("entity_type").alias("k2")).distinct()

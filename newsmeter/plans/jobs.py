@@ -483,6 +483,14 @@ def reextract_articles(spark: SparkSession, folder: str) -> DataFrame:
     return W.reextract_articles(W.new_warehouse(spark, "reextract", seed=folder), Tables(spark, folder).rss_snapshots)
 
 
+def merge_duplicate_articles(spark: SparkSession, folder: str) -> DataFrame:
+    """All links after duplicate articles were merged in a new warehouse over ``folder``."""
+    from newsmeter.plans import warehouse as W
+    wh = W.new_warehouse(spark, "merge", seed=folder)
+    W.merge_duplicate_articles(wh)
+    return wh.core("news_x_entity").select("news_id", "entity_id", "load_time")
+
+
 def backfill_marts(spark: SparkSession, folder: str, start=None, end=None) -> DataFrame:
     """Backfill both marts over ``[start, end]`` (default every article date)
     in a new warehouse over ``folder``; returns the re-ranked rows."""
@@ -555,3 +563,23 @@ def synonym_candidates(spark: SparkSession, folder: str) -> DataFrame:
     from newsmeter.operators import relations
     t = _tables(spark, folder)
     return relations.synonym_candidates(t.entity, t.news_x_entity, t.synonym_rules)
+
+
+def stories(spark: SparkSession, folder: str) -> DataFrame:
+    """Articles of all sources that report the same event."""
+    from newsmeter.operators import stories as found
+    return found.stories(_article_entities(_tables(spark, folder)))
+
+
+def surging_entities(spark: SparkSession, folder: str, max_chance: float = 0.001) -> DataFrame:
+    """Entities in the news far more than their past month explains, by date."""
+    from newsmeter.operators import surges
+    t = _tables(spark, folder)
+    return surges.surging_entities(_daily(t, None, None), t.entity, max_chance)
+
+
+def outdated_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Published daily counts that a backfill would change."""
+    from newsmeter.operators import outdated
+    t = _tables(spark, folder)
+    return outdated.outdated_counts(t.news, t.news_x_entity, t.entity, t.synonym_rules, t.exclusion_rules)

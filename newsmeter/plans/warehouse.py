@@ -9,6 +9,7 @@ nothing is deleted:
   seed rows plus appended rows, and a load appends only rows not yet there.
   Links that a later extraction no longer finds are listed in ``withdrawn_links``
   with the load time of the row that is withdrawn; reading leaves those rows out.
+  Articles that turned out to be duplicates are listed in ``merged_articles``.
   Articles and links are partitioned by the article's date, so that a recount of
   a few days reads little else.
 * ``stg_news`` is appended in batches, each under its own ``batch_id``
@@ -61,6 +62,7 @@ LEDGERS = {
     "quarantined_staging": ("news_datetime timestamp, news_src string, news_uid string, entity_nm string, "
                             "entity_type string, load_date timestamp_ntz, batch_id string"),
     "withdrawn_links": "news_id bigint, entity_id bigint, load_time timestamp_ntz, news_date date",
+    "merged_articles": "news_id bigint, kept_id bigint, news_date date, kept_date date",
     "late_links": "news_id bigint, entity_id bigint, news_date date, win bigint",
     "first_sightings": "entity_id bigint, news_date date, load_time timestamp_ntz, news_src_id string, basis string",
     "sighted_loads": "load_id string, basis string, sighted_at timestamp",
@@ -69,6 +71,7 @@ LEDGERS = {
 # What a load appends, in order, and the columns by which a row is known again.
 LOADED = {"quarantined_staging": ["batch_id"], "entity": ["entity_id"], "news": ["news_id"],
           "news_x_entity": ["news_id", "entity_id", "load_time"], "withdrawn_links": ["news_id", "entity_id", "load_time"],
+          "merged_articles": ["news_id"],
           "late_links": ["news_id", "entity_id", "win"], "corrected_links": ["load_id", "news_id", "entity_name", "entity_type_id"], "staging_consumed": ["batch_id"]}
 # Articles and links lie in partitions of this column.
 DATED = {"news": "news_date", "news_x_entity": "news_date"}
@@ -136,6 +139,9 @@ class Warehouse:
         out = parts[0]
         for p in parts[1:]:
             out = out.unionByName(p)
+        merged = self._own("merged_articles") if name == "news" else None
+        if merged is not None:
+            out = out.join(merged.select("news_id"), "news_id", "left_anti")
         withdrawn = self._own("withdrawn_links") if name == "news_x_entity" else None
         if withdrawn is not None:
             gone = withdrawn.select(*[F.col(c).alias(f"_{c}") for c in cols])
@@ -368,6 +374,28 @@ def reextract_articles(wh: Warehouse, snapshots: DataFrame, extractor=None) -> D
     return wh.ledger("corrected_links").where(F.col("load_id") == load).drop("load_id")
 
 
+def merge_duplicate_articles(wh: Warehouse) -> DataFrame:
+    """Keep one article per uid and give it the links of its duplicates.
+
+    Returns the dates on which articles or links changed, whose marts need a backfill
+    (``recount_changed`` does it).  A second run finds nothing to change.
+    """
+    finish_load(wh)
+    duplicates = wh._stable(core.duplicate_articles(wh.core("news")))
+    dates = (duplicates.select("news_id", "news_date").unionByName(duplicates.select(F.col("kept_id").alias("news_id"), F.col("kept_date").alias("news_date")))
+             .distinct())
+    if not duplicates.isEmpty():
+        stored = wh._stable(wh.core("news_x_entity").join(dates, "news_id"))
+        merged = core.merged_links(stored, duplicates)
+        row = ["news_id", "entity_id", "load_time"]
+        apply_load(wh, {
+            "news_x_entity": merged.join(stored.select(*row), row, "left_anti").join(dates, "news_id").select(*row, "news_date"),
+            "withdrawn_links": stored.join(merged, row, "left_anti").select(*row, "news_date"),
+            "merged_articles": duplicates,
+        })
+    return dates.select("news_date").distinct()
+
+
 def late_window_report(wh: Warehouse) -> DataFrame:
     """What files that landed after their processing window added, and the dates to backfill for it.
 
