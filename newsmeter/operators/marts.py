@@ -250,6 +250,14 @@ def leaderboard_view(stats: DataFrame, entity: DataFrame, entity_types: DataFram
     return named_stats(day, entity, entity_types, news_sources)
 
 
+def counted_as(name: str, synonym_rules: DataFrame, entity: DataFrame) -> DataFrame:
+    """``entity_id`` of every entity whose mentions can count for a name: its own entities and their aliases."""
+    ids = entity.where(F.col("entity_name") == F.upper(F.lit(name))).select("entity_id")
+    aliases = (synonym_id_map(synonym_rules, entity).join(ids.withColumnRenamed("entity_id", "canonical_id"), "canonical_id", "left_semi")
+               .select(F.col("alias_id").alias("entity_id")))
+    return ids.unionByName(aliases)
+
+
 def entity_trend(daily: DataFrame, entity: DataFrame, name: str) -> DataFrame:
     """Daily series of one entity name across sources (case-insensitive)."""
     ids = entity.where(F.col("entity_name") == F.upper(F.lit(name))).select("entity_id")

@@ -108,15 +108,28 @@ def latest_board(daily: DataFrame, entity: DataFrame, entity_types: DataFrame,
     return marts.named_stats(stats, entity, entity_types, news_sources)
 
 
+def _latest_daily(t: Tables) -> DataFrame:
+    """Daily counts of the newest dates: as many as the board of the latest counted date needs.
+
+    Only the last month of articles is counted, unless its newest dates have no counts.
+    """
+    first, last = _range(t, None, None)
+    checkpoint_root(t.spark)
+    needed = dt.timedelta(days=marts.MONTH_LOOKBACK + 1)
+    start = last - needed if last - first > needed else first
+    while True:
+        # Read twice, for the latest date and for the ranking, so the counts are materialised once.
+        daily = _daily(t, start, last).checkpoint(eager=True)
+        latest = daily.agg(F.max("news_date")).first()[0]
+        if start == first or (latest and latest - needed >= start):
+            return daily
+        start = max(first, latest - needed if latest else last - 2 * (last - start))
+
+
 def leaderboard_view(spark: SparkSession, folder: str) -> DataFrame:
     """The published leaderboard, also available as the view ``vw_mentions_stat``."""
     t = _tables(spark, folder)
-    s, e = _range(t, None, None)
-    checkpoint_root(spark)
-    # The daily counts are read twice (latest date, then the ranking), so
-    # they are materialised once in the shared checkpoint folder.
-    daily = _daily(t, s, e).checkpoint(eager=True)
-    board = latest_board(daily, t.entity, t.entity_types, t.news_sources)
+    board = latest_board(_latest_daily(t), t.entity, t.entity_types, t.news_sources)
     board.createOrReplaceTempView("vw_mentions_stat")
     return board
 
@@ -129,8 +142,10 @@ def leaderboard_on_date(spark: SparkSession, folder: str, day="2026-09-15") -> D
 
 def entity_trend(spark: SparkSession, folder: str, name: str = "валдория") -> DataFrame:
     t = _tables(spark, folder)
-    s, e = _range(t, None, None)
-    return marts.entity_trend(_daily(t, s, e), t.entity, name)
+    # The entities of one name and its aliases are few, so their links are picked out before anything is counted.
+    links = core.of_batch(t.news_x_entity, marts.counted_as(name, t.synonym_rules, t.entity), few=True)
+    daily = marts.daily_mentions(t.news, links, t.entity, t.synonym_rules, t.exclusion_rules, None, None)
+    return marts.entity_trend(daily, t.entity, name)
 
 
 def mention_facts(spark: SparkSession, folder: str) -> DataFrame:

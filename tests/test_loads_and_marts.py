@@ -135,3 +135,14 @@ def test_ranks_without_gaps_in_weekly_ranks(spark):
     w = marts.window_ranks(daily, "2021-01-31", "2021-01-31", "weekly_qnt", "weekly_rank")
     assert sorted((r.entity_id, r.weekly_rank) for r in w.collect()) == [(1, 2), (2, 3), (3, 1), (5, 4)]
     assert w.where(F.col("weekly_qnt").isNull()).count() == 0
+
+
+def test_board_of_dates_without_recent_counts(spark, tmp_path):
+    # Articles go on for 100 days after the last one that names anybody.
+    day = lambda n: D(2026, 1, 1) + dt.timedelta(days=n)
+    tables = {"news": [(n, day(n), None, "LNT", f"u{n}") for n in range(160)], "entity": [(1, "A", None, "PER"), (2, "B", None, "PER")],
+              "news_x_entity": [(n, 1 + n % 2, None) for n in range(60)], "entity_types": [("PER", "Person")], "news_sources": [("LNT", "Lenta")]}
+    for name, rows in tables.items():
+        spark.createDataFrame(rows, SCHEMAS[name]).write.parquet(f"{tmp_path}/{name}.parquet")
+    (row,) = jobs.leaderboard_view(spark, str(tmp_path)).collect()
+    assert (row.actual_date, row.entity_name, row.daily_qnt, row.weekly_qnt, row.monthly_qnt, row.monthly_rank) == (day(58), "A", 1, 4, 16, 1)
