@@ -498,6 +498,17 @@ def reextract_articles(spark: SparkSession, folder: str) -> DataFrame:
     return W.reextract_articles(W.new_warehouse(spark, "reextract", seed=folder), Tables(spark, folder).rss_snapshots)
 
 
+def article_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """Every text that each article has had, archived in a new warehouse: first from
+    the files that landed in time, then corrected by the late ones."""
+    from newsmeter.plans import archive
+    from newsmeter.plans import warehouse as W
+    wh, t = W.new_warehouse(spark, "archive", seed=folder), Tables(spark, folder)
+    archive.archive_articles(wh, t.rss_snapshots)
+    archive.archive_articles(wh, t.late_snapshots)
+    return archive.article_versions(wh)
+
+
 def merge_duplicate_articles(spark: SparkSession, folder: str) -> DataFrame:
     """All links after duplicate articles were merged in a new warehouse over ``folder``."""
     from newsmeter.plans import warehouse as W

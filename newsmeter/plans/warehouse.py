@@ -67,6 +67,10 @@ LEDGERS = {
     "first_sightings": "entity_id bigint, news_date date, load_time timestamp_ntz, news_src_id string, basis string",
     "sighted_loads": "load_id string, basis string, sighted_at timestamp",
     "corrected_links": "news_id bigint, entity_name string, entity_type_id string, change string, load_id string",
+    "archived_files": "file_name string",
+    "text_sightings": "news_src string, guid string, poll_time timestamp, file_name string, item_pos int, digest string, poll_day int",
+    "article_versions": ("news_src string, guid string, version_no int, description string, valid_from timestamp, valid_to timestamp, "
+                         "sightings bigint, digest string, from_day int"),
 }
 # What a load appends, in order, and the columns by which a row is known again.
 LOADED = {"quarantined_staging": ["batch_id"], "entity": ["entity_id"], "news": ["news_id"],
