@@ -15,6 +15,8 @@ with surrounding white space kept.
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -69,10 +71,13 @@ def declared_charset(body: Column) -> Column:
     return F.when(name == "", F.lit(DEFAULT_CHARSET)).otherwise(F.lower(name))
 
 
-def jvm_charsets(spark: SparkSession) -> list[str]:
-    """Every charset name and alias that the JVM knows, lower-cased."""
+@cache
+def jvm_charsets(spark: SparkSession) -> str:
+    """Every charset name and alias that the JVM knows, lower-cased and separated by commas."""
     known = spark.sparkContext._jvm.java.nio.charset.Charset.availableCharsets().values()
-    return sorted({str(name).lower() for charset in known for name in [charset.name(), *charset.aliases()]})
+    # A set is read as text, "[a, b]": every call to the JVM takes its time.
+    names = [name for charset in known for name in [charset.name(), *charset.aliases().toString()[1:-1].split(", ")]]
+    return ",".join(sorted({name.lower() for name in names if name}))
 
 
 def byte_order(body: Column, charset: Column) -> Column:
@@ -109,7 +114,7 @@ def parsed_snapshots(snapshots: DataFrame, news_sources: DataFrame) -> DataFrame
         declared_charset(F.col("body")).alias("charset"))
     base = (base.join(codes, base.news_src == codes._code, "left")
             .withColumn("known_source", F.col("_code").isNotNull()).drop("_code"))
-    supported = F.col("charset").isin(jvm_charsets(snapshots.sparkSession))
+    supported = F.array_contains(F.split(F.lit(jvm_charsets(snapshots.sparkSession)), ","), F.col("charset"))
     base = base.withColumn("_codec", byte_order(F.col("body"), F.col("charset")))
     text = F.when(F.col("known_source") & supported, F.call_function("decode", F.col("body"), F.col("_codec")))
     clean = F.call_function("encode", F.col("_text"), F.col("_codec")) == F.col("body")
