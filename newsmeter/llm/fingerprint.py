@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from functools import reduce
 from itertools import combinations
-from math import pi
+from math import ceil, pi
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,8 +22,10 @@ from pyspark.sql import functions as F
 from newsmeter.session import checkpoint_root
 
 BITS = 64
-#: Ranges of doc_id that are ordered in parallel.
-RANGES = 256
+#: Bytes of text in a range of doc_id that is ordered as one.
+RANGE_BYTES = 16 << 20
+#: From here on ranges grow instead, so that a table of them always fits every executor.
+MOST_RANGES = 1_000_000
 #: Letters of the longest word that is one term; from here on, its weight would no longer grow.
 LONGEST_WORD = 16
 SPACE, LETTER = r"[\h\v]", r"[^\h\v]"
@@ -40,7 +42,8 @@ def word_weight(word: Column) -> Column:
 
 def terms(text: Column) -> Column:
     """The words of a text, and every three letters in a row of words of more than 16 letters."""
-    return F.split(F.regexp_replace(text, LONG_RUN, "$1$2 "), f"{SPACE}+")
+    triples = lambda word: F.split(F.regexp_replace(word, LONG_RUN, "$1$2 "), " ")
+    return F.flatten(F.transform(F.split(text, f"{SPACE}+"), lambda word: F.when(F.length(word) <= LONGEST_WORD, F.array(word)).otherwise(triples(word))))
 
 
 def voted_bits(votes: DataFrame, keys: list[str]) -> DataFrame:
@@ -115,6 +118,26 @@ def close_documents(prints: DataFrame, radius: int = 3) -> DataFrame:
         "simhash", (F.col("_rows") - 1 + F.coalesce("_others", F.lit(0))).alias("n_close"))
 
 
+def with_ranges(rows: DataFrame) -> DataFrame:
+    """``rows`` (doc_id, text) with ``_own``, the number of the range of descending doc_ids that a row belongs to.
+
+    Ranges hold about as many rows each, and there are more of them the more text there
+    is.  They are cut in two steps, by quantiles of all ids and then of each part's.
+    Rows without an id make up the last range.
+    """
+    size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    steps = ceil(min(size / RANGE_BYTES + 2, MOST_RANGES) ** 0.5)
+    cuts = F.percentile_approx("doc_id", [i / steps for i in range(1, steps)], 10_000)
+    above = lambda cuts: F.size(F.filter(cuts, lambda cut: cut > F.col("doc_id")))
+    parts = F.lit(rows.agg(cuts).first()[0] or []).cast("array<long>")
+    rows = rows.withColumn("_part", F.when(F.col("doc_id").isNull(), steps).otherwise(above(parts)))
+    # At most as many rows as there are steps.
+    finer = rows.groupBy("_part").agg(F.coalesce(cuts, F.array().cast("array<long>")).alias("_cuts"))
+    within = F.when(F.col("doc_id").isNull(), 0).otherwise(above(F.col("_cuts")))
+    return (rows.join(F.broadcast(finer), "_part")
+            .select("doc_id", "text", (F.col("_part") * steps + within).cast("long").alias("_own")))
+
+
 def in_order(docs: DataFrame) -> DataFrame:
     """Documents by descending doc_id, each with the text and the place of the next; the last is followed by the first.
 
@@ -124,19 +147,12 @@ def in_order(docs: DataFrame) -> DataFrame:
     no task sees more than its own range.  Rows that repeat an id follow each other
     in order of their texts' hashes, and rows without an id come last.
     """
-    rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    shares = [i / RANGES for i in range(1, RANGES)]
-    cuts = sorted(set(rows.select(F.percentile_approx("doc_id", shares, 10_000)).first()[0] or []))
-    above = F.size(F.filter(F.lit(cuts).cast("array<long>"), lambda cut: cut > F.col("doc_id")))
-    rows = rows.withColumn("_own", F.when(F.col("doc_id").isNull(), len(cuts) + 1).otherwise(above).cast("long"))
+    rows = with_ranges(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")))
     rows = rows.withColumn("_rank", F.struct(F.coalesce(-F.col("doc_id"), F.lit(0)).alias("id"), F.xxhash64("text").alias("tie")))
 
     # One row for each range: its first document, which the range before it must see too.
-    heads = {r["_own"]: r["_rank"] for r in rows.groupBy("_own").agg(F.min("_rank").alias("_rank")).collect()}
-    owned = sorted(heads)
-    guests = docs.sparkSession.createDataFrame(
-        [(own, (heads[own]["id"], heads[own]["tie"]), owned[i - 1]) for i, own in enumerate(owned)],
-        "_own long, _rank struct<id: long, tie: long>, _guest_of long")
+    heads, all_ranges = rows.groupBy("_own").agg(F.min("_rank").alias("_rank")), Window.partitionBy(F.lit(0))
+    guests = heads.withColumn("_guest_of", F.coalesce(F.lag("_own").over(all_ranges.orderBy("_own")), F.max("_own").over(all_ranges)))
     seen = rows.join(F.broadcast(guests), ["_own", "_rank"], "left").withColumn("_seen", F.explode(F.filter(
         F.array(F.struct(F.col("_own").alias("range"), F.lit(False).alias("guest")),
                 F.struct(F.col("_guest_of").alias("range"), F.lit(True).alias("guest"))), lambda x: x["range"].isNotNull())))
