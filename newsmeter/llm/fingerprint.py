@@ -23,7 +23,7 @@ from newsmeter.session import checkpoint_root
 
 BITS = 64
 #: Bytes of text in a range of doc_id that is ordered as one.
-RANGE_BYTES = 16 << 20
+RANGE_BYTES = 1 << 20
 #: From here on ranges grow instead, so that a table of them always fits every executor.
 MOST_RANGES = 1_000_000
 #: Letters of the longest word that is one term; from here on, its weight would no longer grow.
