@@ -145,29 +145,45 @@ def rule_change_impact(news: DataFrame, news_x_entity: DataFrame, entity: DataFr
 
 # ---------------------------------------------------------------- rolling windows
 
+def steady_totals(daily: DataFrame, start: dt.date | str, end: dt.date | str,
+                  week: int = WEEK_LOOKBACK, month: int = MONTH_LOOKBACK) -> DataFrame:
+    """Trailing 1-, 8- and 31-day totals of every key, one row per span of as-of dates
+    [``since``, ``until``] in [start, end] over which none of them changes.
+
+    A daily count enters all three windows on its date and leaves each once; running
+    sums over these changes are the totals.  Rows are shuffled once, by key, before
+    they turn into changes, and a key has at most four changes per date with a count.
+    A total is NULL when its window is empty; counts are positive.
+    """
+    s, e = as_date(start), as_date(end)
+    key, totals = ["news_src_id", "entity_type_id", "entity_id"], ["daily_qnt", "weekly_qnt", "monthly_qnt"]
+    count, none = F.col("mention_qnt"), F.lit(0).cast("bigint")
+    change = lambda days, *parts: F.struct(F.greatest(F.date_add("news_date", days), _d(s)).alias("since"),
+                                           *[part.cast("bigint").alias(name) for name, part in zip(totals, parts)])
+    changes = (daily.where(F.col("news_date").between(_d(s - dt.timedelta(days=month)), _d(e))).repartition(*key)
+               .select(*key, F.inline(F.array(change(0, count, count, count), change(1, -count, none, none),
+                                              change(week + 1, none, -count, none), change(month + 1, none, none, -count))))
+               .where(F.col("since") <= _d(e)).groupBy(*key, "since").agg(*[F.sum(name).alias(name) for name in totals]))
+    line = Window.partitionBy(*key).orderBy("since")
+    return (changes.select(*key, "since", F.coalesce(F.date_sub(F.lead("since").over(line), 1), _d(e)).alias("until"),
+                           *[F.nullif(F.sum(name).over(line), none).alias(name) for name in totals])
+            .where(F.col("monthly_qnt").isNotNull()))
+
+
+def on_each_date(steady: DataFrame) -> DataFrame:
+    """One row per as-of date of every span of :func:`steady_totals`."""
+    return steady.select(F.explode(F.sequence("since", "until")).alias("actual_date"), "news_src_id", "entity_type_id",
+                         "entity_id", "daily_qnt", "weekly_qnt", "monthly_qnt")
+
+
 def rolling_totals(daily: DataFrame, start: dt.date | str, end: dt.date | str,
                    week: int = WEEK_LOOKBACK, month: int = MONTH_LOOKBACK) -> DataFrame:
     """Trailing 1-, 8- and 31-day totals per as-of date in [start, end].
 
-    Each daily row is copied to the as-of dates whose month window holds it
-    (at most ``month + 1`` copies, fewer at the range ends), then one
-    aggregation forms all three totals.  A key appears for an as-of date when
-    it has a count in the month window; a total is NULL when its window is
-    empty.  One scan and one shuffle cover the whole range; no driver loop.
+    A key appears for an as-of date when it has a count in the month window; a
+    total is NULL when its window is empty.  A reversed range gives no rows.
     """
-    s, e = as_date(start), as_date(end)
-    if s > e:
-        return daily.sparkSession.createDataFrame(
-            [], "actual_date date, news_src_id string, entity_type_id string, entity_id bigint, "
-                "daily_qnt bigint, weekly_qnt bigint, monthly_qnt bigint")
-    rows = daily.where(F.col("news_date").between(_d(s - dt.timedelta(days=month)), _d(e)))
-    spread = rows.withColumn("actual_date", F.explode(F.sequence(
-        F.greatest(F.col("news_date"), _d(s)), F.least(F.date_add("news_date", month), _d(e)))))
-    age = F.datediff("actual_date", "news_date")
-    return (spread.groupBy("actual_date", "news_src_id", "entity_type_id", "entity_id")
-            .agg(F.sum(F.when(age == 0, F.col("mention_qnt"))).cast("bigint").alias("daily_qnt"),
-                 F.sum(F.when(age <= week, F.col("mention_qnt"))).cast("bigint").alias("weekly_qnt"),
-                 F.sum("mention_qnt").cast("bigint").alias("monthly_qnt")))
+    return on_each_date(steady_totals(daily, start, end, week, month))
 
 
 def value_ranks(totals: DataFrame, value: str, rank: str,
@@ -193,7 +209,7 @@ def mention_stats(daily: DataFrame, start: dt.date | str, end: dt.date | str,
     values.  ``daily`` holds daily mart rows covering [start - month, end].
     """
     checkpoint_root(daily.sparkSession)
-    totals = rolling_totals(daily, start, end, week, month).checkpoint()  # read by each rank
+    totals = on_each_date(steady_totals(daily, start, end, week, month).checkpoint())  # read by each rank
     key = ["actual_date", "news_src_id", "entity_type_id"]
     out = totals.where(F.col("daily_qnt").isNotNull())
     for value, rank in (("daily_qnt", "daily_rank"), ("weekly_qnt", "weekly_rank"),

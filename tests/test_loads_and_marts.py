@@ -146,3 +146,20 @@ def test_board_of_dates_without_recent_counts(spark, tmp_path):
         spark.createDataFrame(rows, SCHEMAS[name]).write.parquet(f"{tmp_path}/{name}.parquet")
     (row,) = jobs.leaderboard_view(spark, str(tmp_path)).collect()
     assert (row.actual_date, row.entity_name, row.daily_qnt, row.weekly_qnt, row.monthly_qnt, row.monthly_rank) == (day(58), "A", 1, 4, 16, 1)
+
+
+def test_rolling_totals_equal_a_plain_sum(spark):
+    """Gaps longer than a window, touching windows, and counts before the range."""
+    counts = {dt.date(2021, 1, 1) + dt.timedelta(days=d): n for d, n in
+              [(0, 5), (1, 5), (8, 2), (9, 1), (39, 4), (47, 3), (90, 7), (91, 7)]}
+    daily = spark.createDataFrame([(d, "LNT", e, "ORG", n * e) for d, n in counts.items() for e in (1, 2)],
+                                  "news_date date, news_src_id string, entity_id bigint, entity_type_id string, mention_qnt bigint")
+    start, end = dt.date(2021, 1, 5), dt.date(2021, 4, 2)
+    want = set()
+    for day in (start + dt.timedelta(days=i) for i in range((end - start).days + 1)):
+        total = lambda back: sum(n for d, n in counts.items() if day - dt.timedelta(days=back) <= d <= day) or None
+        if total(30):
+            want |= {(day, e, *(t and t * e for t in (total(0), total(7), total(30)))) for e in (1, 2)}
+    got = [(r.actual_date, r.entity_id, r.daily_qnt, r.weekly_qnt, r.monthly_qnt)
+           for r in marts.rolling_totals(daily, start, end).collect()]
+    assert len(got) == len(want) and set(got) == want
