@@ -10,9 +10,12 @@ so copies cost nothing, however many there are.
 
 from __future__ import annotations
 
+from functools import reduce
+from itertools import combinations
+
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsmeter.llm.fingerprint import as_hex, voted_bits
@@ -23,6 +26,10 @@ BITS = 64
 SUBTREE_BITS = 5
 #: Most fingerprints in one subtree; two subtrees at a time have to fit a task.
 SUBTREE_SIZE = 250_000
+#: Fingerprints that a task gets, over all its pairs of subtrees.
+TASK_LEAVES = 100_000
+#: From here on tasks get more pairs instead.
+MOST_TASKS = 50_000
 #: Node pairs that a task follows at once.
 FRONTIER = 500_000
 SPACE = " \t\n\x0b\f\r"
@@ -47,31 +54,41 @@ def shingle_fingerprints(docs: DataFrame, words_per_shingle: int = 3, keep: tupl
     return voted_bits(votes, [*keep, "_row"]).drop("_row")
 
 
-def subtrees(prints: DataFrame) -> list[tuple[int, int]]:
-    """(depth, leading bits) of subtrees that hold all fingerprints, none too large for a task."""
-    found, depth, open_nodes = [], 0, None
-    while open_nodes is None or open_nodes:
-        nodes = prints if open_nodes is None else prints.where(F.shiftrightunsigned("simhash", BITS - depth).isin(open_nodes))
-        depth += SUBTREE_BITS
-        counts = nodes.groupBy(F.shiftrightunsigned("simhash", BITS - depth).alias("node")).count().collect()
-        full = lambda r: r["count"] > SUBTREE_SIZE and depth + SUBTREE_BITS <= BITS
-        found += [(depth, r["node"]) for r in counts if not full(r)]
-        open_nodes = [r["node"] for r in counts if full(r)]
-    return found
-
-
-def subtree_pairs(nodes: list[tuple[int, int]], max_bits: int) -> list[tuple[int, int, int]]:
-    """(pair, depth, node) for both nodes of every pair whose common depth leaves it within ``max_bits``."""
-    depth = np.array([d for d, _ in nodes], dtype=np.uint64)
-    value = np.array([v for _, v in nodes], dtype=np.uint64)
-    rows, pair = [], 0
-    for i in range(len(nodes)):
-        common = np.minimum(depth[i], depth[i:])
-        apart = np.bitwise_count((value[i] >> (depth[i] - common)) ^ (value[i:] >> (depth[i:] - common)))
-        for j in i + np.flatnonzero(apart <= max_bits):
-            rows += [(pair, *nodes[k]) for k in {i, int(j)}]
-            pair += 1
-    return rows
+def node_at(depth: int) -> Column:
+    """Number of the trie node at ``depth`` above ``simhash``: a 1, then the leading bits."""
+    return F.shiftrightunsigned("simhash", BITS - depth).bitwiseOR(F.lit(1 << depth))
+
+
+def subtrees(prints: DataFrame) -> tuple[DataFrame, list[int]]:
+    """``node``, ``depth`` and ``leaves`` of subtrees that hold all fingerprints, none too large for a task, and their depths."""
+    found, depths, rest = None, [], prints
+    while True:
+        depths.append(depth := SUBTREE_BITS * (len(depths) + 1))
+        nodes = rest.groupBy(node_at(depth).alias("node")).agg(F.count(F.lit(1)).alias("leaves")).checkpoint()
+        full = (F.col("leaves") > SUBTREE_SIZE) & F.lit(depth + SUBTREE_BITS <= BITS)
+        level = nodes.where(~full).select("node", F.lit(depth).alias("depth"), "leaves")
+        found = level if found is None else found.unionAll(level)
+        if nodes.where(full).isEmpty():
+            return found, depths
+        rest = rest.withColumn("node", node_at(depth)).join(nodes.where(full), "node", "left_semi").drop("node")
+
+
+def subtree_pairs(nodes: DataFrame, depths: list[int], max_bits: int) -> DataFrame:
+    """Pairs (a, b) of subtrees, each with itself too, that differ in at most ``max_bits`` bits down to the depth
+    of the higher one, b, and the ``leaves`` of both.
+
+    Each subtree names the nodes that can be its partners, by flipping bits of its number.
+    """
+    # One literal, as there are thousands of flips far down.
+    flips = lambda depth: F.split(F.lit(",".join(str(sum(1 << bit for bit in chosen)) for size in range(max_bits + 1)
+                                                 for chosen in combinations(range(depth), size))), ",").cast("array<long>")
+    partners = [nodes.where(F.col("depth") >= depth).select(
+        F.col("node").alias("a"), F.col("leaves").alias("_leaves"),
+        F.expr(f"shiftrightunsigned(node, depth - {depth})").alias("_above"), F.explode(flips(depth)).alias("_flip"))
+        for depth in depths]
+    return (reduce(DataFrame.unionAll, partners).withColumn("b", F.col("_above").bitwiseXOR(F.col("_flip"))).where("b <= a")
+            .join(nodes.select(F.col("node").alias("b"), "leaves"), "b")
+            .select("a", "b", (F.col("leaves") + F.col("_leaves")).alias("leaves")))
 
 
 class Links:
@@ -123,14 +140,13 @@ def link_leaves(leaves: np.ndarray, max_bits: int) -> np.ndarray:
 
 def close_links(prints: DataFrame, max_bits: int) -> DataFrame:
     """Links (a, b) that connect the distinct fingerprints differing in at most ``max_bits`` bits."""
-    spark = prints.sparkSession
-    nodes = subtrees(prints)
-    depths = sorted({depth for depth, _ in nodes}) or [SUBTREE_BITS]
-    # There are about as many subtrees as SUBTREE_SIZE fits into the fingerprints.
-    pairs = spark.createDataFrame(subtree_pairs(nodes, max_bits), "pair long, depth int, node long")
-    dealt = (prints.withColumn("_at", F.explode(F.array(*[
-        F.struct(F.lit(d).alias("depth"), F.shiftrightunsigned("simhash", BITS - d).alias("node")) for d in depths])))
-        .select("simhash", "_at.*").join(pairs, ["depth", "node"]).select("pair", "simhash"))
+    nodes, depths = subtrees(prints)
+    pairs = subtree_pairs(nodes, depths, max_bits).checkpoint()
+    leaves = pairs.agg(F.sum("leaves")).first()[0] or 0
+    sides = pairs.select("a", "b", F.explode(F.array_distinct(F.array("a", "b"))).alias("node"))
+    # Few bytes take long here, so the number of tasks follows the work and not the bytes.
+    dealt = (prints.select("simhash", F.explode(F.array(*map(node_at, depths))).alias("node")).join(sides, "node")
+             .select("a", "b", "simhash").repartition(min(leaves // TASK_LEAVES + 1, MOST_TASKS), "a", "b"))
 
     def connect(rows: pd.DataFrame) -> pd.DataFrame:
         leaves = np.sort(rows["simhash"].to_numpy().view(np.uint64))
@@ -138,7 +154,7 @@ def close_links(prints: DataFrame, max_bits: int) -> DataFrame:
         linked = np.flatnonzero(root != np.arange(len(leaves)))
         return pd.DataFrame({"a": leaves[root[linked]].view(np.int64), "b": leaves[linked].view(np.int64)})
 
-    return dealt.groupBy("pair").applyInPandas(connect, "a long, b long")
+    return dealt.groupBy("a", "b").applyInPandas(connect, "a long, b long")
 
 
 def connected_components(links: DataFrame) -> DataFrame:
