@@ -107,23 +107,43 @@ def test_what_late_files_change(spark, tmp_path, monkeypatch, stops):
     ])
     run = lambda: S.stream_late_windows(spark, wh, str(tmp_path), f"{wh.root}/_checkpoint", max_files=1)
     if stops:
-        stage, calls = W.stage_snapshots, []
+        # Stopped at the third micro-batch, and again when half of the staging tables are written.
+        write, calls = W.Warehouse.replace_batch, []
 
-        def stop(*args, **kwargs):
-            calls.append(1)
-            if len(calls) == 3:
+        def stop(self, name, *args):
+            calls.append(name)
+            if len(calls) == 3 or name == "stg_news":
                 raise RuntimeError("stopped")
-            stage(*args, **kwargs)
-
-        monkeypatch.setattr(W, "stage_snapshots", stop)
-        with pytest.raises(Exception):
-            run()
-        monkeypatch.setattr(W, "stage_snapshots", stage)
+            write(self, name, *args)
+
+        monkeypatch.setattr(W.Warehouse, "replace_batch", stop)
+        for last in ("landed_snapshots", "stg_news"):
+            with pytest.raises(Exception):
+                run()
+            assert calls[-1] == last
+        monkeypatch.setattr(W.Warehouse, "replace_batch", write)
     want = [(at(11, 8, 40), 1, 3, 1, dt.date(2026, 7, 5), dt.date(2026, 7, 5)), (at(11, 10, 40), 1, 0, 0, None, None)]
     assert sorted(tuple(r) for r in run().collect()) == want
     assert sorted(tuple(r) for r in run().collect()) == want
 
 
+def test_small_micro_batches_are_staged_together(spark, tmp_path, monkeypatch):
+    wh = W.new_warehouse(spark, "test-together")
+    _store(spark, wh, name_forms=[("Anna", "Anna", "PER")])
+    at = lambda hour: dt.datetime(2026, 7, 9, hour)
+    stage, calls = W.stage_snapshots, []
+    monkeypatch.setattr(W, "stage_snapshots", lambda *args, **kwargs: (calls.append(args[2]), stage(*args, **kwargs)))
+    run = lambda: S.stream_stage_mentions(spark, wh, str(tmp_path), f"{wh.root}/_checkpoint", max_files=1)
+    _land(spark, tmp_path, [(at(h), at(h), _feed((f"u{h}", 9, "Anna"))) for h in (1, 2, 3)])
+    run()
+    run()
+    assert len(calls) == 1
+    _land(spark, tmp_path, [(at(h), at(h), _feed((f"u{h}", 9, "Anna"))) for h in (4, 5)])
+    run()
+    assert len(calls) == len(set(calls)) == 2
+    assert sorted(r.news_uid for r in wh.staging().collect()) == ["u1", "u2", "u3", "u4", "u5"]
+
+
 def test_files_named_in_the_future_are_loaded(spark, tmp_path):
     wh = W.Warehouse(spark, W.new_warehouse(spark, "test-future").root, run_time=dt.datetime(2026, 7, 9, 9, 30))
     _store(spark, wh, name_forms=[("Anna", "Anna", "PER")])
