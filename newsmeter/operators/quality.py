@@ -37,11 +37,14 @@ def name_form_audit(name_forms: DataFrame) -> DataFrame:
 
 
 def duplicate_uids(news: DataFrame) -> DataFrame:
-    return (news.groupBy("news_external_uid")
+    """Uids stored more than once.  Distinct counts hold every row several times, so only repeated uids get them."""
+    repeated = (news.groupBy(F.col("news_external_uid").alias("_uid")).agg(F.count(F.lit(1)).alias("_rows"))
+                .where(F.col("_rows") > 1))
+    return (news.join(repeated, F.col("news_external_uid").eqNullSafe(F.col("_uid")), "left_semi")
+            .groupBy("news_external_uid")
             .agg(F.count(F.lit(1)).alias("rows"), F.countDistinct("news_date").alias("dates"),
                  F.countDistinct("news_src_id").alias("sources"),
-                 F.min("news_date").alias("first_date"), F.max("news_date").alias("last_date"))
-            .where(F.col("rows") > 1))
+                 F.min("news_date").alias("first_date"), F.max("news_date").alias("last_date")))
 
 
 def unlinked_articles(news: DataFrame, news_x_entity: DataFrame) -> DataFrame:

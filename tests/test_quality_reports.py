@@ -71,3 +71,14 @@ def test_texts_that_a_tagger_fails_on_are_rejected_with_the_error(spark):
 def test_long_quoted_names_are_found_whole():
     name = "«" + "Очень длинное название " * 5 + "»"
     assert (name, "ORG") in list(model.CapitalisedSpanTagger()(f"Компания {name}"))
+
+
+def test_duplicate_uids_spread_only_repeated_rows(spark, capsys):
+    later = DAY + dt.timedelta(days=1)
+    rows = [(1, DAY, NOON, "AAA", "u1"), (2, later, NOON, "AAA", "u1"), (3, DAY, NOON, "AAA", "u2"),
+            (4, DAY, NOON, "AAA", None), (5, DAY, NOON, "BBB", None)]
+    found = quality.duplicate_uids(spark.createDataFrame(rows, SCHEMAS["news"]))
+    assert {tuple(r) for r in found.collect()} == {("u1", 2, 2, 1, DAY, later), (None, 2, 1, 2, DAY, DAY)}
+    found.explain()
+    plan = capsys.readouterr().out
+    assert plan.index("Expand") < plan.index("LeftSemi")   # steps are listed from the last to the first
