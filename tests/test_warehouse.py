@@ -109,3 +109,9 @@ def test_recounting_changed_dates_equals_a_full_recount(spark, capsys):
 
     wh.links_of_dates(day(4).date(), day(6).date()).explain()
     assert "PartitionFilters: [isnotnull(news_date" in capsys.readouterr().out
+
+
+def test_news_jobs_run_in_small_tasks(spark):
+    W.new_warehouse(spark, "test-tasks")
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == "16m"
+    assert spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes") == "8m"
