@@ -90,3 +90,10 @@ def test_spans_on_table_texts(spark, data_dir, folder):
         cands = {f for m in WORD.finditer(text) for f in index.get(m.group(), [])}
         want += [(*key, s, f) for s, f in brute_spans(text, cands)]
     assert got == sorted(want)
+
+
+def test_texts_are_shuffled_before_they_are_split(spark, capsys):
+    texts = spark.createDataFrame([("f", 1, "One two.")], "file_name string, item_pos int, text string")
+    extract.text_tokens(texts).explain()
+    plan = capsys.readouterr().out     # steps are listed from the last to the first
+    assert "Exchange" in plan and plan.index("Generate posexplode") < plan.index("Exchange")
