@@ -97,3 +97,25 @@ def test_texts_are_shuffled_before_they_are_split(spark, capsys):
     extract.text_tokens(texts).explain()
     plan = capsys.readouterr().out     # steps are listed from the last to the first
     assert "Exchange" in plan and plan.index("Generate posexplode") < plan.index("Exchange")
+
+
+def test_names_at_line_and_text_ends(spark):
+    texts = spark.createDataFrame([("f", 1, "Рога\nБанк Рогами\n\nРога")], "file_name string, item_pos int, text string")
+    forms = spark.createDataFrame([(f, f, "ORG") for f in ("Рога", "Рога ", "Банк")], SCHEMAS["name_forms"])
+    spans = extract.entity_spans(texts, extract._tokens(texts), forms)
+    assert sorted((r.start, r.form) for r in spans.collect()) == [(0, "Рога"), (5, "Банк"), (18, "Рога")]
+
+
+def test_white_space_around_texts(spark):
+    texts = ["", " \u2003\n", "a", "\u00a0 a\n b \u2028", "\ta "]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate([*texts, None])], "i int, text string")
+    got = [r.text for r in rows.select("i", extract.strip_text(rows.text).alias("text")).orderBy("i").collect()]
+    assert got == [*(t.strip() for t in texts), None]
+
+
+def test_a_text_is_cut_once_for_each_candidate(spark, capsys):
+    texts = spark.createDataFrame([("f", 1, "One two.")], "file_name string, item_pos int, text string")
+    forms = spark.createDataFrame([("One", "One", "ORG")], SCHEMAS["name_forms"])
+    extract.form_occurrences(texts, extract._tokens(texts), forms).explain("formatted")
+    conditions = [line for line in capsys.readouterr().out.splitlines() if line.startswith(("Join condition", "Condition")) and "substring(" in line]
+    assert [line.count("substring(padded") for line in conditions] == [1]
