@@ -114,4 +114,4 @@ def test_recounting_changed_dates_equals_a_full_recount(spark, capsys):
 def test_news_jobs_run_in_small_tasks(spark):
     W.new_warehouse(spark, "test-tasks")
     assert spark.conf.get("spark.sql.files.maxPartitionBytes") == "16m"
-    assert spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes") == "8m"
+    assert spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes") == "2m"
