@@ -6,6 +6,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from newsmeter.operators import marts
 from newsmeter.plans import warehouse as W
 from newsmeter.sources.tables import SCHEMAS, Tables, table_path
 
@@ -114,4 +115,10 @@ def test_recounting_changed_dates_equals_a_full_recount(spark, capsys):
 def test_news_jobs_run_in_small_tasks(spark):
     W.new_warehouse(spark, "test-tasks")
     assert spark.conf.get("spark.sql.files.maxPartitionBytes") == "16m"
+    assert spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes") == "8m"
+
+
+def test_rolling_totals_run_in_smaller_tasks(spark):
+    wh = W.new_warehouse(spark, "test-window-tasks")
+    marts.rolling_totals(wh.mart("dm_mentions"), "2026-07-01", "2026-07-09")
     assert spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes") == "2m"
